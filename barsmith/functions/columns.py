@@ -23,10 +23,12 @@ def is_valid_close(col: Column | str = "close") -> Column:
     """A usable close: not NULL, not NaN and above zero.
 
     Spark orders NaN above every number, so ``close > 0`` alone would keep it.
-    The result is never NULL, so it can be negated safely.
+    The result is never NULL (a NULL close makes the first term false), so it
+    can be negated safely, and the plain comparisons reach the Parquet scan as
+    pushed filters.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c > 0), F.lit(False))
+    return c.isNotNull() & ~F.isnan(c) & (c > 0)
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -148,8 +148,11 @@ def stg_superseded_versions(raw: DataFrame) -> DataFrame:
     keyed = _keyed_valid(raw)
     counted = keyed.groupBy(*raw_cols, "_ticker", "_day").agg(F.count(F.lit(1)).alias("_n"))
     kept = latest_versions(raw).select(
-        "_ticker", "_day", F.struct(*[F.col(c) for c in raw_cols]).alias("_kept"))
-    joined = counted.join(kept, ["_ticker", "_day"])
+        F.col("_ticker").alias("_kt"), F.col("_day").alias("_kd"),
+        F.struct(*[F.col(c) for c in raw_cols]).alias("_kept"))
+    # The NULL ticker is one group too, so its key is matched null-safely.
+    joined = counted.join(kept, counted["_ticker"].eqNullSafe(kept["_kt"])
+                          & (counted["_day"] == kept["_kd"]))
     same = F.lit(True)
     for c in raw_cols:
         same = same & F.col(c).eqNullSafe(F.col(f"_kept.{c}"))

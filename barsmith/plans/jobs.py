@@ -86,7 +86,7 @@ def eod_run(wh: Warehouse, bars: DataFrame, batches: DataFrame, master: DataFram
     dimension and fact stay replaced, and neither exposures nor exports are
     written.
     """
-    replay_deliveries(wh.spark, bars, batches, wh.raw, wh.path("landing"))
+    replay_deliveries(wh.spark, bars, batches, wh.raw)
     return _model_gate_publish(wh, wh.raw.read(), master)
 
 

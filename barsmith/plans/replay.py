@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import dense_index
-from barsmith.schemas import RAW_COLUMNS, RAW_SCHEMA
+from barsmith.schemas import RAW_COLUMNS
 from barsmith.sources.bars import conform_raw
-from barsmith.sources.store import LoadResult, RawBarStore
+from barsmith.sources.store import Delivery, LoadResult, RawBarStore, judge_deliveries
 
 
 def delivery_order(batches: DataFrame) -> DataFrame:
@@ -33,67 +33,52 @@ def delivery_order(batches: DataFrame) -> DataFrame:
     return dense_index(log, [F.col("ingested_at").asc(), F.col("batch_id").asc()], "load_order")
 
 
-def land_deliveries(bars: DataFrame, path: str) -> DataFrame:
-    """Write the landed bars into one folder per delivery and return the landing table.
-
-    No shuffle: every task writes its rows into the folders of the deliveries
-    it holds, and a load reads only its delivery's folder (partition pruning).
-    """
-    conform_raw(bars).write.mode("error").partitionBy("batch_id").parquet(path)
-    return bars.sparkSession.read.schema(RAW_SCHEMA).parquet(path)
-
-
 def replay_deliveries(spark: SparkSession, bars: DataFrame, batches: DataFrame,
-                      store: RawBarStore, landing_path: str,
-                      before_commit: Callable[[int], None] | None = None) -> list[LoadResult]:
+                      store: RawBarStore, chunk_size: int | None = None,
+                      before_commit: Callable[[list[int]], None] | None = None
+                      ) -> list[LoadResult]:
     """Apply every delivery not yet committed in ``store``, in delivery order.
 
     The first delivery and any with ``full_refresh`` replace the table with all
     their rows; every other delivery appends the rows the incremental rule
-    admits against the table as it stands.  Each delivery is committed on its
-    own; a rerun skips committed deliveries, and a delivery interrupted before
-    its commit leaves no rows in the table and is applied again.
-    ``before_commit`` is called with the load's sequence number after its rows
-    are written and before its commit (a hook for schedulers and tests).
+    admits against the table as it stands after the deliveries before it.
+    Pending deliveries are applied ``chunk_size`` at a time (all at once by
+    default), each chunk in one pass and one commit; a rerun skips committed
+    deliveries, and a chunk interrupted before its commit leaves no rows in the
+    table and is applied again.  ``before_commit`` is called with a chunk's
+    sequence numbers after its rows are written and before its commit.
     """
     order = delivery_order(batches).orderBy("load_order").select(
         "load_order", "batch_id", "full_refresh").collect()
     done = {c["seq"] for c in store.commits()}
-    pending = [b for b in order if b["load_order"] not in done]
+    pending = [Delivery(int(b["load_order"]), b["batch_id"],
+                        b["load_order"] == 1 or bool(b["full_refresh"]))
+               for b in order if b["load_order"] not in done]
     if not pending:
         return []
-    landing = land_deliveries(bars, landing_path)
+    landed = conform_raw(bars)
+    step = chunk_size or len(pending)
     results = []
-    for b in pending:
-        rows = landing.where(F.col("batch_id") == F.lit(b["batch_id"])).select(*RAW_COLUMNS)
-        if b["load_order"] == 1 or b["full_refresh"]:
-            res = store.replace(rows, b["load_order"], b["batch_id"], before_commit)
-        else:
-            res = store.append_incremental(rows, b["load_order"], b["batch_id"], before_commit)
-        results.append(res)
+    for start in range(0, len(pending), step):
+        chunk = pending[start:start + step]
+        ids = spark.createDataFrame([(d.batch_id, d.seq) for d in chunk],
+                                    "batch_id long, _seq long")
+        # The id list reaches the scan as a pushed-down IN filter; the join to
+        # one row per delivery of the chunk (a proven bound) attaches the order.
+        wanted = landed.where(F.col("batch_id").isin([d.batch_id for d in chunk]))
+        rows = wanted.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq")
+        results.extend(store.apply(rows, chunk, before_commit))
     return results
 
 
 def _judged(bars: DataFrame, batches: DataFrame) -> DataFrame:
     order = delivery_order(batches)
-    replacing = (F.col("load_order") == 1) | F.coalesce(F.col("full_refresh"), F.lit(False))
-    segments = order.select(
-        "batch_id", "load_order", replacing.alias("_replacing"),
-        F.max(F.when(replacing, F.col("load_order"))).over(
-            Window.orderBy("load_order").rowsBetween(Window.unboundedPreceding, 0)
-        ).alias("_segment"),
-    )
-    rows = conform_raw(bars).join(segments, "batch_id")
-    per_delivery = (rows.where(F.col("ticker").isNotNull())
-                    .groupBy("ticker", "_segment", "load_order").agg(F.max("date").alias("_max")))
-    marks = per_delivery.select(
-        "ticker", "load_order",
-        F.max("_max").over(Window.partitionBy("ticker", "_segment").orderBy("load_order")
-                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_mark"))
-    judged = rows.join(marks, ["ticker", "load_order"], "left")
-    keep = (F.col("_replacing") | F.col("ticker").isNull() | F.col("_mark").isNull()
-            | (F.col("date") > F.col("_mark")))
-    return judged.withColumn("_appended", keep)
+    log = order.select(F.col("load_order").alias("_seq"),
+                       ((F.col("load_order") == 1)
+                        | F.coalesce(F.col("full_refresh"), F.lit(False))).alias("_replaces"))
+    rows = conform_raw(bars).join(order.select("batch_id", F.col("load_order").alias("_seq")),
+                                  "batch_id")
+    return judge_deliveries(rows, log, None)
 
 
 def replayed_rows(bars: DataFrame, batches: DataFrame) -> DataFrame:

@@ -94,8 +94,7 @@ def incremental_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_batches_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_root(spark, "replay")
     store = RawBarStore(spark, f"{root}/raw")
-    replay.replay_deliveries(spark, _raw(spark, data_dir), _batches(spark, data_dir), store,
-                             f"{root}/landing")
+    replay.replay_deliveries(spark, _raw(spark, data_dir), _batches(spark, data_dir), store)
     return store.read()
 
 
@@ -104,23 +103,35 @@ class _Stop(RuntimeError):
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay, stopping twice mid-delivery (rows written, commit missing), then resuming."""
+    """Replay in chunks, stopping twice while a chunk is written (rows stored, commit
+    missing) and resuming each time from the last committed delivery."""
     root = new_work_root(spark, "restart")
     store = RawBarStore(spark, f"{root}/raw")
     bars, batches = _raw(spark, data_dir), _batches(spark, data_dir)
-    n = batches.count()
-    for stop_at in sorted({max(1, n // 3), max(1, (2 * n) // 3)}):
-        def stop(seq, at=stop_at):
-            if seq == at:
-                raise _Stop(f"stopped while writing delivery {seq}")
+    chunk = max(1, -(-batches.count() // 4))
+    for attempt in range(1, 3):
+        def stop(seqs, attempt=attempt):
+            raise _Stop(f"stopped before committing deliveries {seqs[0]}-{seqs[-1]}")
         try:
-            replay.replay_deliveries(spark, bars, batches, store, f"{root}/landing-{stop_at}", stop)
+            replay.replay_deliveries(spark, bars, batches, store, chunk,
+                                     _stop_after_first(stop))
         except _Stop:
             pass
-    replay.replay_deliveries(spark, bars, batches, store, f"{root}/landing-final")
+    replay.replay_deliveries(spark, bars, batches, store, chunk)
     return store.read()
 
 
+def _stop_after_first(stop):
+    """A commit hook that lets one chunk commit, then stops the next one mid-write."""
+    seen = []
+
+    def hook(seqs):
+        seen.append(seqs)
+        if len(seen) > 1:
+            stop(seqs)
+    return hook
+
+
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.batch_audit(_raw(spark, data_dir), _batches(spark, data_dir))
 

@@ -17,17 +17,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.operators.loads import admitted, advance_marks
+from barsmith.operators.loads import advance_marks
 from barsmith.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("attempt", T.StringType()),
+    T.StructField("marks_attempt", T.StringType()),
     T.StructField("replaced", T.BooleanType()),
     T.StructField("rows_received", T.LongType()),
     T.StructField("rows_appended", T.LongType()),
@@ -90,8 +92,8 @@ class RawBarStore:
     def read(self) -> DataFrame:
         """The raw table: every row of the committed segments since the last replacement."""
         live = self._live(self.commits())
-        paths = [f"{self.segments_path}/seq={c['seq']}/attempt={c['attempt']}"
-                 for c in live if c["rows_appended"] > 0]
+        attempts = list(dict.fromkeys(c["attempt"] for c in live))
+        paths = [f"{self.segments_path}/attempt={a}" for a in attempts]
         if not paths:
             return self.spark.createDataFrame([], RAW_SCHEMA)
         return self.spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS)
@@ -101,55 +103,128 @@ class RawBarStore:
         commits = self.commits()
         if not commits:
             return None
-        last = commits[-1]
         return self.spark.read.schema(MARKS_SCHEMA).parquet(
-            f"{self.marks_path}/seq={last['seq']}/attempt={last['attempt']}")
+            f"{self.marks_path}/attempt={commits[-1]['marks_attempt']}")
 
     # -- loading -----------------------------------------------------------
     def replace(self, batch: DataFrame, seq: int | None = None, batch_id: int | None = None,
-                before_commit: Callable[[int], None] | None = None) -> LoadResult:
+                before_commit: Callable[[list[int]], None] | None = None) -> LoadResult:
         """Replace the whole table with ``batch``, discarding all stored history."""
-        return self._commit(batch, advance_marks(None, batch), True, seq, batch_id,
-                            before_commit, None)
+        return self.apply(batch, [Delivery(self._next_seq(seq), batch_id, True)],
+                          before_commit)[0]
 
     def append_incremental(self, batch: DataFrame, seq: int | None = None,
                            batch_id: int | None = None,
-                           before_commit: Callable[[int], None] | None = None) -> LoadResult:
+                           before_commit: Callable[[list[int]], None] | None = None
+                           ) -> LoadResult:
         """Append the rows of ``batch`` newer than each ticker's stored mark.
 
         Creates the table from the whole batch when there is none yet.  Marks
         come from the table before the append, so every qualifying row of the
         batch is appended, repeats included.
         """
-        marks = self.marks()
-        if marks is None:
-            return self.replace(batch, seq, batch_id, before_commit)
-        received = Observation("received")
-        rows = admitted(batch.observe(received, F.count(F.lit(1)).alias("n")), marks)
-        return self._commit(rows, advance_marks(marks, batch), False, seq, batch_id,
-                            before_commit, received)
-
-    def _commit(self, rows: DataFrame, marks: DataFrame, replaced: bool, seq: int | None,
-                batch_id: int | None, before_commit: Callable[[int], None] | None,
-                received: Observation | None) -> LoadResult:
-        if seq is None:
-            commits = self.commits()
-            seq = (commits[-1]["seq"] + 1) if commits else 1
+        replaces = not self.exists()
+        return self.apply(batch, [Delivery(self._next_seq(seq), batch_id, replaces)],
+                          before_commit)[0]
+
+    def _next_seq(self, seq: int | None) -> int:
+        if seq is not None:
+            return int(seq)
+        commits = self.commits()
+        return (commits[-1]["seq"] + 1) if commits else 1
+
+    def apply(self, rows: DataFrame, deliveries: list[Delivery],
+              before_commit: Callable[[list[int]], None] | None = None) -> list[LoadResult]:
+        """Apply consecutive deliveries in order and commit them together.
+
+        ``rows`` holds the deliveries' bars with a ``_seq`` column naming the
+        delivery (or, for a single delivery, no such column).  Each delivery is
+        judged against the table as it stands after the ones before it: a
+        replacing delivery keeps all its rows and drops the stored history,
+        any other keeps the rows the incremental rule admits.  A ticker's mark
+        before delivery k is the larger of its stored mark and the largest date
+        it had in the chunk's earlier deliveries since the last replacement; a
+        row at or below the mark cannot raise it, so marks are a running max and
+        the whole chunk is judged in one pass.  Every delivery is stored as its
+        judged in one pass, and one segment and one ledger write commit it.
+        """
+        spark = self.spark
+        ordered = sorted(deliveries, key=lambda d: d.seq)
+        if "_seq" not in rows.columns:
+            rows = rows.withColumn("_seq", F.lit(ordered[0].seq).cast("long"))
+        log = spark.createDataFrame(
+            [(d.seq, d.replaces) for d in ordered], "_seq long, _replaces boolean")
+        carry = None if any(d.replaces for d in ordered[:1]) else self.marks()
+        judged = judge_deliveries(rows, log, carry).persist(StorageLevel.MEMORY_AND_DISK)
         attempt = uuid.uuid4().hex
-        appended = Observation("appended")
-        (rows.select(*RAW_COLUMNS).observe(appended, F.count(F.lit(1)).alias("n"))
-         .write.mode("error").parquet(f"{self.segments_path}/seq={seq}/attempt={attempt}"))
-        n_appended = int(appended.get["n"])
-        n_received = int(received.get["n"]) if received is not None else n_appended
-        marks.write.mode("error").parquet(
-            f"{self.marks_path}/seq={seq}/attempt={attempt}")
+        last_base = max((d.seq for d in ordered if d.replaces), default=None)
+        # Rows before the chunk's last replacement are never part of the table.
+        live = judged.where(F.col("_appended"))
+        if last_base is not None:
+            live = live.where(F.col("_seq") >= last_base)
+        live.select(*RAW_COLUMNS).write.mode("error").parquet(
+            f"{self.segments_path}/attempt={attempt}")
+        counts = {r["_seq"]: (int(r["received"]), int(r["appended"])) for r in
+                  judged.groupBy("_seq").agg(F.count(F.lit(1)).alias("received"),
+                                             F.count_if("_appended").alias("appended")).collect()}
+        judged.unpersist()
+        tail = rows if last_base is None else rows.where(F.col("_seq") >= last_base)
+        marks = advance_marks(carry if last_base is None else None, tail)
+        marks.write.mode("error").parquet(f"{self.marks_path}/attempt={attempt}")
         if before_commit is not None:
-            before_commit(seq)
-        entry = [(int(seq), batch_id, attempt, bool(replaced), n_received, n_appended,
-                  dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(entry, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            before_commit([d.seq for d in ordered])
+        now = dt.datetime.now(dt.timezone.utc)
+        results, entries = [], []
+        for d in ordered:
+            received, appended = counts.get(d.seq, (0, 0))
+            entries.append((d.seq, d.batch_id, attempt, attempt, d.replaces, received, appended,
+                            now))
+            results.append(LoadResult(d.seq, d.batch_id, d.replaces, received, appended))
+        spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.ledger_path)
-        return LoadResult(int(seq), batch_id, bool(replaced), n_received, n_appended)
+        return results
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One delivery of a chunk: its load sequence number, id and whether it replaces."""
+
+    seq: int
+    batch_id: int | None
+    replaces: bool
+
+
+def judge_deliveries(rows: DataFrame, log: DataFrame, carry: DataFrame | None) -> DataFrame:
+    """Mark each row of consecutive deliveries ``_appended`` or not, in one pass.
+
+    ``rows`` carry ``_seq``; ``log`` has one row per delivery (``_seq``,
+    ``_replaces``); ``carry`` holds the stored marks before the first delivery
+    (``None`` when there is no stored table).  Rows of deliveries before the
+    last replacing one are judged too (for audits) but are not in the final
+    table.  The log has one row per delivery, so its running max is cheap.
+    """
+    segments = log.select(
+        "_seq", "_replaces",
+        F.max(F.when(F.col("_replaces"), F.col("_seq"))).over(
+            Window.orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)).alias("_segment"))
+    judged = rows.join(F.broadcast(segments), "_seq")
+    per_delivery = (judged.where(F.col("ticker").isNotNull())
+                    .groupBy("ticker", "_segment", "_seq").agg(F.max("date").alias("_max")))
+    marks = per_delivery.select(
+        "ticker", "_seq",
+        F.max("_max").over(Window.partitionBy("ticker", "_segment").orderBy("_seq")
+                           .rowsBetween(Window.unboundedPreceding, -1)).alias("_mark"))
+    judged = judged.join(marks, ["ticker", "_seq"], "left")
+    if carry is not None:
+        # Stored marks apply only to rows before the chunk's first replacement.
+        stored = carry.where(F.col("ticker").isNotNull()).select(
+            "ticker", F.col("max_date").alias("_stored"))
+        judged = judged.join(stored, "ticker", "left").withColumn(
+            "_mark", F.when(F.col("_segment").isNull(),
+                            F.greatest("_mark", "_stored")).otherwise(F.col("_mark")))
+    keep = (F.coalesce(F.col("_replaces"), F.lit(False)) | F.col("ticker").isNull()
+            | F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
+    return judged.withColumn("_appended", keep)
 
 
 class Warehouse:
