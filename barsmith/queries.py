@@ -20,6 +20,9 @@ from barsmith.session import new_work_root, use_utc
 from barsmith.sources.bars import conform_raw, ingest_bars as conform_bars, read_table
 from barsmith.sources.bars import select_bars as choose_bars
 from barsmith.sources.store import RawBarStore, Warehouse
+from barsmith.streaming import incremental as stream_load
+from barsmith.streaming import metrics as stream_metrics
+from barsmith.streaming import staging as stream_staging
 
 HISTORY_TICKER = "XMKT"
 SELECTED_SECTOR = "Energy"
@@ -332,3 +335,37 @@ def factor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "factor")
     jobs.scheduled_elt(wh, _raw(spark, data_dir), _master(spark, data_dir))
     return jobs.factor_refresh(wh)
+
+
+# -- streams -------------------------------------------------------------------
+def _bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``price_bars`` read as a stream of landed files, conformed to the raw layout."""
+    use_utc(spark)
+    schema = read_table(spark, data_dir, "price_bars").schema
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "price_bars.parquet")
+              .parquet(data_dir))
+    return conform_raw(stream)
+
+
+def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_root(spark, "stream-raw")
+    store = RawBarStore(spark, f"{root}/raw")
+    query = stream_load.maintain_raw(_bar_stream(spark, data_dir), _batches(spark, data_dir),
+                                     store, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return store.read()
+
+
+def stream_stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_root(spark, "stream-stg")
+    query = stream_staging.maintain_staging(_bar_stream(spark, data_dir), root,
+                                            f"{root}/_checkpoint")
+    query.awaitTermination()
+    return stream_staging.read_staging(spark, root)
+
+
+def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_root(spark, "stream-fct")
+    query = stream_metrics.maintain_fact(_bar_stream(spark, data_dir), root, f"{root}/_checkpoint")
+    query.awaitTermination()
+    return stream_metrics.read_fact(spark, root, _master(spark, data_dir))

@@ -1,0 +1,58 @@
+"""An exactly-once table of micro-batch outputs, one committed attempt per epoch."""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LEDGER = T.StructType([
+    T.StructField("epoch", T.LongType()),
+    T.StructField("attempt", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+class EpochLog:
+    """Outputs of a streaming query's micro-batches under ``root``.
+
+    Each epoch's rows go to a folder of their own, then one ledger row commits
+    them.  A re-run epoch (same id, same input after a restart) may commit a
+    second identical attempt; readers take the first.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def committed(self) -> dict[int, str]:
+        try:
+            rows = self.spark.read.schema(_LEDGER).parquet(f"{self.root}/_ledger").collect()
+        except AnalysisException:
+            return {}
+        first: dict[int, str] = {}
+        for r in sorted(rows, key=lambda r: (r["epoch"], r["committed_at"])):
+            first.setdefault(int(r["epoch"]), r["attempt"])
+        return first
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        attempt = uuid.uuid4().hex
+        (df.withColumn("_epoch", F.lit(int(epoch)).cast("long"))
+         .write.mode("error").parquet(f"{self.root}/epochs/attempt={attempt}"))
+        entry = [(int(epoch), attempt, dt.datetime.now(dt.timezone.utc))]
+        self.spark.createDataFrame(entry, _LEDGER).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_ledger")
+
+    def read(self) -> DataFrame:
+        """Every committed row with its ``_epoch``."""
+        attempts = self.committed()
+        schema = T.StructType(self.schema.fields + [T.StructField("_epoch", T.LongType())])
+        if not attempts:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/epochs/attempt={a}" for a in attempts.values()]
+        return self.spark.read.schema(schema).parquet(*paths)
