@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barsmith.operators.correlation import return_correlation, top_correlated_pairs
+from barsmith.operators.dimension import DIMENSION_SQL
+from barsmith.operators.facts import FACT_SQL
+from barsmith.operators.factors import FACTOR_EXPOSURE_SQL
+from barsmith.operators.quality import DQ_REPORT_SQL
+from barsmith.operators.staging import STAGED_PRICES_SQL
 from barsmith.operators.factors import fct_factor_exposure
 from barsmith.operators.quality import DataQualityError, dq_gate, dq_report
 from barsmith.operators.reports import price_history, top_movers
 from barsmith.plans.exports import export_csv, export_parquet
 from barsmith.plans.models import DIMENSION, EXPOSURE, FACT, STAGING, build_models
-from barsmith.plans.replay import replay_deliveries
+from barsmith.plans.replay import REPLAYED_ROWS_SQL, replay_deliveries
 from barsmith.sources.bars import conform_raw
 from barsmith.sources.store import Warehouse
 
@@ -127,3 +132,31 @@ def analytics_reports(wh: Warehouse, ticker: str = "XMKT", k: int = 5) -> Report
 def factor_refresh(wh: Warehouse) -> DataFrame:
     """Recompute exposures from the stored fact and replace the exposure mart; no gate."""
     return wh.write(EXPOSURE, fct_factor_exposure(wh.read(FACT)))
+
+
+def _run_summary_sql(raw_sql: str | None) -> str:
+    """DuckDB SQL for a gated run's summary over the raw table ``raw_sql`` gives."""
+    raw = f"price_bars AS ({raw_sql})," if raw_sql else ""
+    return f"""
+WITH {raw}
+stg AS ({STAGED_PRICES_SQL}), dim AS ({DIMENSION_SQL}),
+report AS (SELECT *, row_number() OVER () AS ord FROM ({DQ_REPORT_SQL})),
+gate AS (SELECT bool_and(passed) AS ok,
+                coalesce(list(check_name ORDER BY CASE check_name
+                    WHEN 'no_null_close' THEN 1 WHEN 'positive_close' THEN 2
+                    WHEN 'no_duplicate_grain' THEN 3 WHEN 'returns_in_sane_range' THEN 4
+                    ELSE 5 END) FILTER (WHERE NOT passed), []) AS failed
+         FROM report)
+SELECT (SELECT count(*) FROM price_bars) AS raw_rows, (SELECT count(*) FROM stg) AS staged_rows,
+       (SELECT count(*) FROM dim) AS dim_rows, (SELECT count(*) FROM stg) AS fact_rows,
+       gate.ok AS gate_passed, gate.failed AS failed_checks,
+       CASE WHEN gate.ok THEN (SELECT count(*) FROM ({FACTOR_EXPOSURE_SQL})) END AS exposure_rows
+FROM gate
+"""
+
+
+# DuckDB SQL over ``price_bars`` and ``security_master``: the full-refresh run's summary.
+FULL_REFRESH_RUN_SQL = _run_summary_sql(None)
+
+# DuckDB SQL over ``price_bars``, ``bar_batches`` and ``security_master``: the daily run's summary.
+DAILY_RUN_SQL = _run_summary_sql(REPLAYED_ROWS_SQL)

@@ -28,6 +28,31 @@ HISTORY_TICKER = "XMKT"
 SELECTED_SECTOR = "Energy"
 SELECTED_DAYS = 60
 
+# DuckDB SQL over ``price_bars`` and ``security_master``: the Energy tickers and
+# XMKT on the last 60 session days of the batch.
+SELECTED_BARS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(date AS DATE) AS d FROM price_bars ORDER BY d DESC LIMIT 60)
+SELECT ticker, date, open, high, low, close, volume, ingested_at, batch_id FROM price_bars
+WHERE (ticker IN (SELECT ticker FROM security_master WHERE sector = 'Energy') OR ticker = 'XMKT')
+  AND CAST(date AS DATE) IN (SELECT d FROM days)
+"""
+
+# DuckDB SQL: row counts of the tables the ELT job writes from a full load.
+ELT_COUNTS_SQL = f"""
+WITH stg AS ({staging.STAGED_PRICES_SQL}), dim AS ({dimension.DIMENSION_SQL})
+SELECT (SELECT count(*) FROM price_bars) AS raw_rows, (SELECT count(*) FROM stg) AS staged_rows,
+       (SELECT count(*) FROM dim) AS dim_rows, (SELECT count(*) FROM stg) AS fact_rows
+"""
+
+# DuckDB SQL: rows of each exported mart.
+EXPORT_COUNTS_SQL = f"""
+WITH stg AS ({staging.STAGED_PRICES_SQL}), dim AS ({dimension.DIMENSION_SQL}),
+exposure AS ({factors.FACTOR_EXPOSURE_SQL})
+SELECT 'dim_security' AS mart, (SELECT count(*) FROM dim) AS n_rows
+UNION ALL SELECT 'fct_daily_metrics', (SELECT count(*) FROM stg)
+UNION ALL SELECT 'fct_factor_exposure', (SELECT count(*) FROM exposure)
+"""
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
