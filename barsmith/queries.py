@@ -295,6 +295,11 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_movers(fct, dim)
 
 
+def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, data_dir)
+    return reports.sector_daily_returns(fct, dim)
+
+
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.return_correlation(_dim_fct(spark, data_dir)[1])
 
