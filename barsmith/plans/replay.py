@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import dense_index
 from barsmith.schemas import RAW_COLUMNS
 from barsmith.sources.bars import conform_raw
-from barsmith.sources.store import Delivery, LoadResult, RawBarStore, judge_deliveries
+from barsmith.sources.store import Delivery, LoadResult, RawBarStore, classify_deliveries
 
 
 def delivery_order(batches: DataFrame) -> DataFrame:
@@ -71,26 +71,26 @@ def replay_deliveries(spark: SparkSession, bars: DataFrame, batches: DataFrame,
     return results
 
 
-def _judged(bars: DataFrame, batches: DataFrame) -> DataFrame:
+def _classified(bars: DataFrame, batches: DataFrame) -> DataFrame:
     order = delivery_order(batches)
     log = order.select(F.col("load_order").alias("_seq"),
                        ((F.col("load_order") == 1)
                         | F.coalesce(F.col("full_refresh"), F.lit(False))).alias("_replaces"))
     rows = conform_raw(bars).join(order.select("batch_id", F.col("load_order").alias("_seq")),
                                   "batch_id")
-    return judge_deliveries(rows, log, None)
+    return classify_deliveries(rows, log, None)
 
 
 def replayed_rows(bars: DataFrame, batches: DataFrame) -> DataFrame:
     """The raw table after replaying every delivery, in one declarative pass."""
-    judged = _judged(bars, batches)
-    last = judged.select(F.max("_segment")).scalar()
-    return judged.where(F.col("_appended") & (F.col("_segment") == last)).select(*RAW_COLUMNS)
+    classified = _classified(bars, batches)
+    last = classified.select(F.max("_segment")).scalar()
+    return classified.where(F.col("_appended") & (F.col("_segment") == last)).select(*RAW_COLUMNS)
 
 
 def batch_audit(bars: DataFrame, batches: DataFrame) -> DataFrame:
     """Per delivery: its place in the load order and how many bars arrived, entered and were lost."""
-    counts = _judged(bars, batches).groupBy("batch_id").agg(
+    counts = _classified(bars, batches).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_received"),
         F.count_if("_appended").alias("rows_appended"))
     order = delivery_order(batches)
@@ -102,7 +102,7 @@ def batch_audit(bars: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 # DuckDB SQL over ``price_bars`` and ``bar_batches``: the replayed raw table.
-_JUDGED_SQL = f"""
+_CLASSIFIED_SQL = f"""
 ord AS (SELECT batch_id, kind, full_refresh,
                row_number() OVER (ORDER BY ingested_at, batch_id) AS load_order
         FROM bar_batches),
@@ -118,22 +118,22 @@ marks AS (SELECT ticker, load_order,
                  max(mx) OVER (PARTITION BY ticker, segment ORDER BY load_order
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
           FROM per),
-judged AS (SELECT r.*, (r.replacing OR r.ticker IS NULL OR m.mark IS NULL OR r.date > m.mark)
+classified AS (SELECT r.*, (r.replacing OR r.ticker IS NULL OR m.mark IS NULL OR r.date > m.mark)
                       AS appended
            FROM rows r LEFT JOIN marks m ON r.ticker = m.ticker AND r.load_order = m.load_order)
 """
 
 REPLAYED_ROWS_SQL = f"""
-WITH {_JUDGED_SQL}
-SELECT {", ".join(RAW_COLUMNS)} FROM judged
-WHERE appended AND segment = (SELECT max(segment) FROM judged)
+WITH {_CLASSIFIED_SQL}
+SELECT {", ".join(RAW_COLUMNS)} FROM classified
+WHERE appended AND segment = (SELECT max(segment) FROM classified)
 """
 
 # DuckDB SQL: the per-delivery audit of the replay.
 BATCH_AUDIT_SQL = f"""
-WITH {_JUDGED_SQL},
+WITH {_CLASSIFIED_SQL},
 c AS (SELECT batch_id, count(*) AS rec, count(*) FILTER (WHERE appended) AS app
-      FROM judged GROUP BY batch_id)
+      FROM classified GROUP BY batch_id)
 SELECT o.batch_id, CAST(o.load_order AS BIGINT) AS load_order, o.kind, o.full_refresh,
        CAST(coalesce(c.rec, 0) AS BIGINT) AS rows_received,
        CAST(coalesce(c.app, 0) AS BIGINT) AS rows_appended,

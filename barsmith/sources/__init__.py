@@ -1 +1 @@
-"""Reading landed bars and reference data, and the Parquet table store."""
+"""Reading landed bars and the security master, and the Parquet table store."""

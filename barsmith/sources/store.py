@@ -139,14 +139,14 @@ class RawBarStore:
 
         ``rows`` holds the deliveries' bars with a ``_seq`` column naming the
         delivery (or, for a single delivery, no such column).  Each delivery is
-        judged against the table as it stands after the ones before it: a
+        classified against the table as it stands after the ones before it: a
         replacing delivery keeps all its rows and drops the stored history,
         any other keeps the rows the incremental rule admits.  A ticker's mark
         before delivery k is the larger of its stored mark and the largest date
         it had in the chunk's earlier deliveries since the last replacement; a
         row at or below the mark cannot raise it, so marks are a running max and
-        the whole chunk is judged in one pass.  Every delivery is stored as its
-        judged in one pass, and one segment and one ledger write commit it.
+        the whole chunk is classified in one pass; one segment and one ledger
+        write commit it.
         """
         spark = self.spark
         ordered = sorted(deliveries, key=lambda d: d.seq)
@@ -155,19 +155,19 @@ class RawBarStore:
         log = spark.createDataFrame(
             [(d.seq, d.replaces) for d in ordered], "_seq long, _replaces boolean")
         carry = None if any(d.replaces for d in ordered[:1]) else self.marks()
-        judged = judge_deliveries(rows, log, carry).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_deliveries(rows, log, carry).persist(StorageLevel.MEMORY_AND_DISK)
         attempt = uuid.uuid4().hex
         last_base = max((d.seq for d in ordered if d.replaces), default=None)
         # Rows before the chunk's last replacement are never part of the table.
-        live = judged.where(F.col("_appended"))
+        live = classified.where(F.col("_appended"))
         if last_base is not None:
             live = live.where(F.col("_seq") >= last_base)
         live.select(*RAW_COLUMNS).write.mode("error").parquet(
             f"{self.segments_path}/attempt={attempt}")
         counts = {r["_seq"]: (int(r["received"]), int(r["appended"])) for r in
-                  judged.groupBy("_seq").agg(F.count(F.lit(1)).alias("received"),
+                  classified.groupBy("_seq").agg(F.count(F.lit(1)).alias("received"),
                                              F.count_if("_appended").alias("appended")).collect()}
-        judged.unpersist()
+        classified.unpersist()
         tail = rows if last_base is None else rows.where(F.col("_seq") >= last_base)
         marks = advance_marks(carry if last_base is None else None, tail)
         marks.write.mode("error").parquet(f"{self.marks_path}/attempt={attempt}")
@@ -194,37 +194,37 @@ class Delivery:
     replaces: bool
 
 
-def judge_deliveries(rows: DataFrame, log: DataFrame, carry: DataFrame | None) -> DataFrame:
+def classify_deliveries(rows: DataFrame, log: DataFrame, carry: DataFrame | None) -> DataFrame:
     """Mark each row of consecutive deliveries ``_appended`` or not, in one pass.
 
     ``rows`` carry ``_seq``; ``log`` has one row per delivery (``_seq``,
     ``_replaces``); ``carry`` holds the stored marks before the first delivery
     (``None`` when there is no stored table).  Rows of deliveries before the
-    last replacing one are judged too (for audits) but are not in the final
+    last replacing one are classified too (for audits) but are not in the final
     table.  The log has one row per delivery, so its running max is cheap.
     """
     segments = log.select(
         "_seq", "_replaces",
         F.max(F.when(F.col("_replaces"), F.col("_seq"))).over(
             Window.orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)).alias("_segment"))
-    judged = rows.join(F.broadcast(segments), "_seq")
-    per_delivery = (judged.where(F.col("ticker").isNotNull())
+    classified = rows.join(F.broadcast(segments), "_seq")
+    per_delivery = (classified.where(F.col("ticker").isNotNull())
                     .groupBy("ticker", "_segment", "_seq").agg(F.max("date").alias("_max")))
     marks = per_delivery.select(
         "ticker", "_seq",
         F.max("_max").over(Window.partitionBy("ticker", "_segment").orderBy("_seq")
                            .rowsBetween(Window.unboundedPreceding, -1)).alias("_mark"))
-    judged = judged.join(marks, ["ticker", "_seq"], "left")
+    classified = classified.join(marks, ["ticker", "_seq"], "left")
     if carry is not None:
         # Stored marks apply only to rows before the chunk's first replacement.
         stored = carry.where(F.col("ticker").isNotNull()).select(
             "ticker", F.col("max_date").alias("_stored"))
-        judged = judged.join(stored, "ticker", "left").withColumn(
+        classified = classified.join(stored, "ticker", "left").withColumn(
             "_mark", F.when(F.col("_segment").isNull(),
                             F.greatest("_mark", "_stored")).otherwise(F.col("_mark")))
     keep = (F.coalesce(F.col("_replaces"), F.lit(False)) | F.col("ticker").isNull()
             | F.col("_mark").isNull() | (F.col("date") > F.col("_mark")))
-    return judged.withColumn("_appended", keep)
+    return classified.withColumn("_appended", keep)
 
 
 class Warehouse:

@@ -2,7 +2,7 @@
 
 Each micro-batch holds whole deliveries (the source delivers a batch's rows
 together).  Its deliveries are applied in delivery order through the raw
-store, which judges each one against the table as it stands after all earlier
+store, which classifies each one against the table as it stands after all earlier
 deliveries and commits them with one ledger write.  A re-run micro-batch finds
 its deliveries committed and skips them, so every delivery is applied exactly
 once; a delivery older than one already committed cannot be applied in order
