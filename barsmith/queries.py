@@ -300,13 +300,18 @@ def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_daily_returns(fct, dim)
 
 
+def _correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, data_dir)
+    # The dimension is already materialised, so its size is a cheap ticker count.
+    return correlation.return_correlation(fct, n_tickers=dim.count())
+
+
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.return_correlation(_dim_fct(spark, data_dir)[1])
+    return _correlations(spark, data_dir)
 
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.top_correlated_pairs(
-        correlation.return_correlation(_dim_fct(spark, data_dir)[1]))
+    return correlation.top_correlated_pairs(_correlations(spark, data_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
