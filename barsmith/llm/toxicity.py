@@ -237,6 +237,19 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(columns).mapInPandas(apply, schema)
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs`` whose score is below ``THRESHOLD``."""
+    broadcast = docs.sparkSession.sparkContext.broadcast(
+        (model.feature, model.weight, model.intercept))
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Model(*broadcast.value)
+        for batch in batches:
+            yield batch[own.scores(batch["text"].tolist()) < THRESHOLD]
+
+    return docs.mapInPandas(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all ``documents`` with a classifier learned from ``labels``."""
     docs = read_table(spark, data_dir, "documents")

@@ -55,7 +55,7 @@ class RangeHash:
         self.prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * RangeHash._up[:len(data)], out=self.prefix[1:])
 
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def __call__(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return (self.prefix[end] - self.prefix[start]) * RangeHash._down[start]
 
 
