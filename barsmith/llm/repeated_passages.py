@@ -20,8 +20,7 @@ Documents with equal texts take part once.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -44,7 +43,7 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     at = np.arange(places)
     grams = mixed(RangeHash(data)(slice(0, places), slice(ANCHOR, None)))
     # The place in the low bits makes the first of equal hashes the least.
-    low = np.uint64((1 << int(len(data)).bit_length()) - 1)
+    low = np.uint64((1 << 32) - 1)
     least = (grams & ~low) | at.astype(np.uint64)
     span, width = 1, PASSAGE - ANCHOR + 1
     while span < width:
@@ -173,11 +172,19 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Matches of rows that arrive in the order of their anchors."""
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        group = rows["anchor"].to_numpy()
-        before, after = Surroundings(group, rows["around"].tolist(), rows["before"].to_numpy(np.int64)).matches()
+        group, before = rows["anchor"].to_numpy(), rows["before"].to_numpy(np.int64)
+        around = rows["around"].tolist()
+        # Equal surroundings repeat as a whole; one of them meets the others of its group.
+        same = pd.DataFrame({"group": group, "before": before, "around": around}).groupby(
+            ["group", "before", "around"], sort=False).ngroup().to_numpy()
+        _, first, copies = np.unique(same, return_index=True, return_counts=True)
+        found = Surroundings(group[first], [around[i] for i in first], before[first]).matches()
+        length = np.array([len(a) for a in around], np.int64)
+        left = np.where(copies[same] > 1, before, found[0][same])
+        right = np.where(copies[same] > 1, length - before, found[1][same])
         place = rows["place"].to_numpy()
-        out = pd.DataFrame({"key": rows["key"], "size": rows["size"], "begin": place - before, "end": place + after})
-        return out[before + after > 0]
+        out = pd.DataFrame({"key": rows["key"], "size": rows["size"], "begin": place - left, "end": place + right})
+        return out[left + right > 0]
 
     held: list[pd.DataFrame] = []
     weight = 0

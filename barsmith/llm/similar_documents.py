@@ -7,7 +7,9 @@ at:
 
 1. Documents are gathered around leaders: each is compared with the one leader it
    shares most rare shingles with.  This makes groups of similar documents.
-2. The token-group matrix holds, per rare shingle, the groups in whose union it
+2. Groups that share a rare shingle are compared by one member each and joined
+   where those are similar.
+3. The token-group matrix holds, per rare shingle, the groups in whose union it
    is.  A document that shares no rare shingle with a group's union cannot be
    similar to any member.  Only where a shingle reaches into several groups are
    their members opened and compared.
@@ -198,6 +200,11 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).unionByName(heads)
 
 
+def _members(matrix: DataFrame, groups: DataFrame) -> DataFrame:
+    return (matrix.join(groups, "doc_id", "left")
+            .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Set size ``n_shingles`` and ``component_id`` of every row of ``doc_id`` and ``text``.
 
@@ -224,9 +231,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = stored(_linked(stored(_near(closest, sets), "near-leaders"), docs), "leader-links")
     groups = stored(components(links), "groups")
 
+    # First one document of each group stands for it, so that groups which belong
+    # together become one before any are opened.
+    heads = _members(matrix, groups).groupBy("shingle", "group").agg(F.min("doc_id").alias("a"))
+    lowest = heads.groupBy("shingle").agg(F.min_by("a", "group").alias("b"), F.count(F.lit(1)).alias("groups"))
+    bridges = heads.join(lowest.where("groups > 1"), "shingle").where("a <> b").select("a", "b").distinct()
+    links = links.unionByName(stored(_linked(stored(_near(bridges, sets), "near-heads"), docs), "head-links"))
+    groups = stored(components(links), "groups")
+
     # Shingles that are in the union of more than one group.
-    member = (matrix.join(groups, "doc_id", "left")
-              .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+    member = _members(matrix, groups)
     open_at = (member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                .where("low < high").select("shingle"))
     opened = stored(member.join(open_at, "shingle"), "opened-groups")
