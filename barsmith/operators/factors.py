@@ -97,10 +97,15 @@ def exposures_from_panel(panel: DataFrame, year: int = TRADING_DAYS) -> DataFram
         F.bround(alpha, 5).alias("alpha_daily"),
         F.bround(alpha * F.lit(float(year)), 4).alias("ann_alpha"),
     )
-    return out.orderBy(F.col("beta").desc_nulls_last(), F.col("ticker").asc()).select(
+    return by_beta(out).select(
         *EXPOSURE_COLUMNS)
 
 
+def by_beta(exposure: DataFrame) -> DataFrame:
+    """Exposures in report order.  Files are not read back in the order they were written."""
+    return exposure.orderBy(F.col("beta").desc_nulls_last(), F.col("ticker").asc())
+
+
 def fct_factor_exposure(fct: DataFrame) -> DataFrame:
     """The exposure mart: single-factor beta and alpha of each ticker, sorted by beta."""
     return exposures_from_panel(return_panel(fct))

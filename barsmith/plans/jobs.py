@@ -13,7 +13,7 @@ from barsmith.operators.facts import FACT_SQL
 from barsmith.operators.factors import FACTOR_EXPOSURE_SQL
 from barsmith.operators.quality import DQ_REPORT_SQL
 from barsmith.operators.staging import STAGED_PRICES_SQL
-from barsmith.operators.factors import fct_factor_exposure
+from barsmith.operators.factors import by_beta, fct_factor_exposure
 from barsmith.operators.quality import DataQualityError, dq_gate, dq_report
 from barsmith.operators.reports import price_history, top_movers
 from barsmith.plans.exports import export_csv, export_parquet
@@ -95,15 +95,22 @@ def eod_run(wh: Warehouse, bars: DataFrame, batches: DataFrame, master: DataFram
     return _model_gate_publish(wh, wh.raw.read(), master)
 
 
+def _replace_raw(wh: Warehouse, bars: DataFrame) -> None:
+    """Replace the raw table and record which deliveries that covered, one row for each."""
+    landed = conform_raw(bars)
+    ids = landed.select("batch_id").where("batch_id IS NOT NULL").distinct().collect()
+    wh.raw.replace(landed, covers=[r["batch_id"] for r in ids])
+
+
 def eod_full_refresh_run(wh: Warehouse, bars: DataFrame, master: DataFrame) -> RunSummary:
     """The daily job with a full refresh: every delivered bar replaces the raw table."""
-    wh.raw.replace(conform_raw(bars))
+    _replace_raw(wh, bars)
     return _model_gate_publish(wh, wh.raw.read(), master)
 
 
 def scheduled_elt(wh: Warehouse, bars: DataFrame, master: DataFrame) -> RunSummary:
     """Full load of the raw bars and the three models, with no gate, exposures or export."""
-    wh.raw.replace(conform_raw(bars))
+    _replace_raw(wh, bars)
     raw = wh.raw.read()
     build_models(wh, raw, master)
     return _model_counts(wh, raw)
@@ -132,7 +139,7 @@ def analytics_reports(wh: Warehouse, ticker: str = "XMKT", k: int = 5) -> Report
 
 def factor_refresh(wh: Warehouse) -> DataFrame:
     """Recompute exposures from the stored fact and replace the exposure mart; no gate."""
-    return wh.write(EXPOSURE, fct_factor_exposure(wh.read(FACT)))
+    return by_beta(wh.write(EXPOSURE, fct_factor_exposure(wh.read(FACT))))
 
 
 def _run_summary_sql(raw_sql: str | None) -> str:

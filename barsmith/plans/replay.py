@@ -33,6 +33,21 @@ def delivery_order(batches: DataFrame) -> DataFrame:
     return dense_index(log, [F.col("ingested_at").asc(), F.col("batch_id").asc()], "load_order")
 
 
+def pending_deliveries(batches: DataFrame, store: RawBarStore,
+                       only: set[int] | None = None) -> list[Delivery]:
+    """Logged deliveries that ``store`` does not hold yet, numbered on from its last load.
+
+    A delivery is known by its ``batch_id``, so the log may be whole or hold new
+    entries alone, and what a full refresh covered is not loaded again.
+    """
+    log = batches.select("batch_id", "full_refresh", "ingested_at").orderBy("ingested_at", "batch_id").collect()
+    loaded, commits = store.loaded(), store.commits()
+    new = [r for r in log if r["batch_id"] not in loaded and (only is None or r["batch_id"] in only)]
+    first = commits[-1]["seq"] + 1 if commits else 1
+    return [Delivery(first + i, r["batch_id"], bool(r["full_refresh"]) or not commits and i == 0)
+            for i, r in enumerate(new)]
+
+
 def replay_deliveries(spark: SparkSession, bars: DataFrame, batches: DataFrame,
                       store: RawBarStore, chunk_size: int | None = None,
                       before_commit: Callable[[list[int]], None] | None = None
@@ -48,12 +63,7 @@ def replay_deliveries(spark: SparkSession, bars: DataFrame, batches: DataFrame,
     table and is applied again.  ``before_commit`` is called with a chunk's
     sequence numbers after its rows are written and before its commit.
     """
-    order = delivery_order(batches).orderBy("load_order").select(
-        "load_order", "batch_id", "full_refresh").collect()
-    done = {c["seq"] for c in store.commits()}
-    pending = [Delivery(int(b["load_order"]), b["batch_id"],
-                        b["load_order"] == 1 or bool(b["full_refresh"]))
-               for b in order if b["load_order"] not in done]
+    pending = pending_deliveries(batches, store)
     if not pending:
         return []
     landed = conform_raw(bars)

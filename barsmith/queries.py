@@ -265,9 +265,14 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failing checks the gate would raise on (it returns them instead of raising)."""
+    """Run the gate and list the checks for which it stops the run; no rows when it passes."""
     dim, fct = _dim_fct(spark, data_dir)
-    return quality.failed_checks(quality.dq_report(fct, dim))
+    try:
+        failed = quality.dq_gate(quality.dq_report(fct, dim))
+    except quality.DataQualityError as stopped:
+        failed = stopped.failed
+    rows = [(name, False, offending) for name, offending in failed]
+    return spark.createDataFrame(rows, "check_name string, passed boolean, offending long")
 
 
 # -- factor model --------------------------------------------------------------
@@ -281,7 +286,8 @@ def market_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "exposure")
-    return wh.write(models.EXPOSURE, factors.fct_factor_exposure(_dim_fct(spark, data_dir)[1]))
+    exposure = factors.fct_factor_exposure(_dim_fct(spark, data_dir)[1])
+    return factors.by_beta(wh.write(models.EXPOSURE, exposure))
 
 
 def sector_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,16 +383,16 @@ def _bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``price_bars`` read as a stream of landed files, conformed to the raw layout."""
     use_utc(spark)
     schema = read_table(spark, data_dir, "price_bars").schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "price_bars.parquet")
-              .parquet(data_dir))
+    # A glob finds the table as one file and as a folder of part files.
+    stream = spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/price_bars.parque[t]")
     return conform_raw(stream)
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_root(spark, "stream-raw")
     store = RawBarStore(spark, f"{root}/raw")
-    query = stream_load.maintain_raw(_bar_stream(spark, data_dir), _batches(spark, data_dir),
-                                     store, f"{root}/_checkpoint")
+    query = stream_load.maintain_raw(_bar_stream(spark, data_dir),
+                                     lambda: _batches(spark, data_dir), store, f"{root}/_checkpoint")
     query.awaitTermination()
     return store.read()
 

@@ -34,6 +34,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("rows_received", T.LongType()),
     T.StructField("rows_appended", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
 ])
 
 MARKS_SCHEMA = T.StructType([
@@ -42,13 +43,20 @@ MARKS_SCHEMA = T.StructType([
 ])
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path; other errors are not that."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet dataset can be read at ``path``."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 @dataclass(frozen=True)
@@ -71,14 +79,28 @@ class RawBarStore:
         self.ledger_path = f"{self.root}/_ledger"
 
     # -- reading -----------------------------------------------------------
+    def _ledger(self) -> list:
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
+        except AnalysisException as error:
+            if is_missing(error):
+                return []
+            raise
+
+    def loaded(self) -> dict[int, tuple[str | None, int | None]]:
+        """Every delivery in the table's history by ``batch_id``: its source and number of rows.
+
+        Deliveries that a full refresh covered are among them, without a number of rows.
+        """
+        rows = sorted(self._ledger(), key=lambda r: r["committed_at"], reverse=True)
+        return {r["batch_id"]: (r["source"], r["rows_received"]) for r in rows if r["batch_id"] is not None}
+
     def commits(self) -> list:
         """Committed loads in order, the first commit of each sequence number."""
-        try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        except AnalysisException:
-            return []
         first: dict[int, object] = {}
-        for r in sorted(rows, key=lambda r: (r["seq"], r["committed_at"])):
+        # Deliveries that a load covers share its number and come after it.
+        for r in sorted(self._ledger(), key=lambda r: (r["seq"], r["committed_at"],
+                                                      r["rows_received"] is None)):
             first.setdefault(r["seq"], r)
         return [first[k] for k in sorted(first)]
 
@@ -108,10 +130,15 @@ class RawBarStore:
 
     # -- loading -----------------------------------------------------------
     def replace(self, batch: DataFrame, seq: int | None = None, batch_id: int | None = None,
-                before_commit: Callable[[list[int]], None] | None = None) -> LoadResult:
-        """Replace the whole table with ``batch``, discarding all stored history."""
+                before_commit: Callable[[list[int]], None] | None = None,
+                covers: list[int] | None = None) -> LoadResult:
+        """Replace the whole table with ``batch``, discarding all stored history.
+
+        ``covers`` names the deliveries whose rows ``batch`` holds, so that later
+        incremental runs do not load them again.
+        """
         return self.apply(batch, [Delivery(self._next_seq(seq), batch_id, True)],
-                          before_commit)[0]
+                          before_commit, covers=covers)[0]
 
     def append_incremental(self, batch: DataFrame, seq: int | None = None,
                            batch_id: int | None = None,
@@ -134,7 +161,8 @@ class RawBarStore:
         return (commits[-1]["seq"] + 1) if commits else 1
 
     def apply(self, rows: DataFrame, deliveries: list[Delivery],
-              before_commit: Callable[[list[int]], None] | None = None) -> list[LoadResult]:
+              before_commit: Callable[[list[int]], None] | None = None,
+              source: str | None = None, covers: list[int] | None = None) -> list[LoadResult]:
         """Apply consecutive deliveries in order and commit them together.
 
         ``rows`` holds the deliveries' bars with a ``_seq`` column naming the
@@ -150,13 +178,45 @@ class RawBarStore:
         """
         spark = self.spark
         ordered = sorted(deliveries, key=lambda d: d.seq)
+        attempt = uuid.uuid4().hex
+        if len(ordered) == 1 and ordered[0].replaces:
+            counts = self._write_whole(rows, attempt, ordered[0].seq)
+        else:
+            counts = self._write_admitted(rows, ordered, attempt)
+        if before_commit is not None:
+            before_commit([d.seq for d in ordered])
+        now = dt.datetime.now(dt.timezone.utc)
+        results, entries = [], []
+        for d in ordered:
+            received, appended = counts.get(d.seq, (0, 0))
+            entries.append((d.seq, d.batch_id, attempt, attempt, d.replaces, received, appended,
+                            now, source))
+            results.append(LoadResult(d.seq, d.batch_id, d.replaces, received, appended))
+        entries += [(ordered[-1].seq, b, attempt, attempt, ordered[-1].replaces, None, None, now, source)
+                    for b in covers or []]
+        spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.ledger_path)
+        return results
+
+    def _write_whole(self, rows: DataFrame, attempt: str, seq: int) -> dict[int, tuple[int, int]]:
+        """Write a replacing load as it comes; its marks and count are read from the new files."""
+        path = f"{self.segments_path}/attempt={attempt}"
+        rows.select(*RAW_COLUMNS).write.mode("error").parquet(path)
+        written = self.spark.read.schema(RAW_SCHEMA).parquet(path)
+        advance_marks(None, written).write.mode("error").parquet(f"{self.marks_path}/attempt={attempt}")
+        n = written.count()
+        return {seq: (n, n)}
+
+    def _write_admitted(self, rows: DataFrame, ordered: list[Delivery],
+                        attempt: str) -> dict[int, tuple[int, int]]:
+        """Write what the deliveries add to the table, and the marks after the last of them."""
+        spark = self.spark
         if "_seq" not in rows.columns:
             rows = rows.withColumn("_seq", F.lit(ordered[0].seq).cast("long"))
         log = spark.createDataFrame(
             [(d.seq, d.replaces) for d in ordered], "_seq long, _replaces boolean")
         carry = None if any(d.replaces for d in ordered[:1]) else self.marks()
         classified = classify_deliveries(rows, log, carry).persist(StorageLevel.MEMORY_AND_DISK)
-        attempt = uuid.uuid4().hex
         last_base = max((d.seq for d in ordered if d.replaces), default=None)
         # Rows before the chunk's last replacement are never part of the table.
         live = classified.where(F.col("_appended"))
@@ -171,18 +231,7 @@ class RawBarStore:
         tail = rows if last_base is None else rows.where(F.col("_seq") >= last_base)
         marks = advance_marks(carry if last_base is None else None, tail)
         marks.write.mode("error").parquet(f"{self.marks_path}/attempt={attempt}")
-        if before_commit is not None:
-            before_commit([d.seq for d in ordered])
-        now = dt.datetime.now(dt.timezone.utc)
-        results, entries = [], []
-        for d in ordered:
-            received, appended = counts.get(d.seq, (0, 0))
-            entries.append((d.seq, d.batch_id, attempt, attempt, d.replaces, received, appended,
-                            now))
-            results.append(LoadResult(d.seq, d.batch_id, d.replaces, received, appended))
-        spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.ledger_path)
-        return results
+        return counts
 
 
 @dataclass(frozen=True)

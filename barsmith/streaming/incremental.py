@@ -1,50 +1,82 @@
 """Streaming incremental load: append arriving deliveries to the committed raw table.
 
 Each micro-batch holds whole deliveries (the source delivers a batch's rows
-together).  Its deliveries are applied in delivery order through the raw
-store, which classifies each one against the table as it stands after all earlier
-deliveries and commits them with one ledger write.  A re-run micro-batch finds
-its deliveries committed and skips them, so every delivery is applied exactly
-once; a delivery older than one already committed cannot be applied in order
-and stops the query.
+together).  The delivery log is read anew for each, so deliveries logged after the
+start are known.  They are applied in delivery order and committed a few at a time,
+so a stopped query resumes at the first delivery that is not in the table.  A
+re-run micro-batch skips what it has committed.  A delivery that is not in the
+log, comes in parts or comes after a later one stops the query instead of losing
+rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.plans.replay import delivery_order
+from barsmith.plans.replay import pending_deliveries
 from barsmith.schemas import RAW_COLUMNS
-from barsmith.sources.store import Delivery, RawBarStore
+from barsmith.sources.store import RawBarStore
+
+
+COMMITTED_TOGETHER = 32
+
+
+class UnknownDelivery(RuntimeError):
+    """A delivery arrived that the delivery log does not name."""
+
+
+class SplitDelivery(RuntimeError):
+    """More rows of a delivery arrived after it was committed."""
 
 
 class OutOfOrderDelivery(RuntimeError):
     """A delivery arrived after a later one was committed."""
 
 
-def maintain_raw(stream: DataFrame, batches: DataFrame, store: RawBarStore, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start the query that applies each arriving delivery to ``store``."""
+def maintain_raw(stream: DataFrame, batches: DataFrame | Callable[[], DataFrame], store: RawBarStore,
+                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that applies each arriving delivery to ``store``.
+
+    ``batches`` is the delivery log, or a function that reads it.
+    """
     spark = stream.sparkSession
-    order = delivery_order(batches).select("batch_id", F.col("load_order").alias("_seq"),
-                                           "full_refresh")
 
     def commit(rows: DataFrame, epoch: int) -> None:
-        present = rows.select("batch_id").distinct().join(order, "batch_id")
-        arrived = sorted(present.collect(), key=lambda r: r["_seq"])
-        done = {c["seq"] for c in store.commits()}
-        pending = [r for r in arrived if r["_seq"] not in done]
-        if not pending:
-            return
-        if done and pending[0]["_seq"] < max(done):
-            raise OutOfOrderDelivery(f"delivery {pending[0]['batch_id']} arrived after a later one")
-        chunk = [Delivery(int(r["_seq"]), r["batch_id"], r["_seq"] == 1 or bool(r["full_refresh"]))
-                 for r in pending]
-        ids = spark.createDataFrame([(d.batch_id, d.seq) for d in chunk], "batch_id long, _seq long")
-        # One row per delivery in the micro-batch: a proven bound for the broadcast.
-        store.apply(rows.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq"), chunk)
+        source = f"{checkpoint}#{epoch}"
+        log = batches() if callable(batches) else batches
+        # One row per delivery in the micro-batch.
+        arrived = {r["batch_id"]: r["count"] for r in rows.groupBy("batch_id").count().collect()}
+        loaded = store.loaded()
+
+        def is_rest(batch_id: int) -> bool:
+            """Whether these rows are more of a committed delivery, not the same ones again."""
+            before, received = loaded[batch_id]
+            if before == source:
+                return False
+            return (before or "").startswith(f"{checkpoint}#") or received not in (None, arrived[batch_id])
+
+        split = [b for b in arrived if b in loaded and is_rest(b)]
+        if split:
+            raise SplitDelivery(f"more rows of committed deliveries {sorted(split)}")
+        pending = pending_deliveries(log, store, set(arrived))
+        unknown = set(arrived) - set(loaded) - {d.batch_id for d in pending}
+        if unknown:
+            raise UnknownDelivery(f"deliveries {sorted(unknown, key=str)} are not in the log")
+        if pending:
+            first = log.where(F.col("batch_id") == pending[0].batch_id).select("ingested_at", "batch_id")
+            later = log.where(F.col("batch_id").isin(list(loaded))).join(
+                F.broadcast(first.toDF("at", "id")), F.struct("ingested_at", "batch_id") > F.struct("at", "id"))
+            if loaded and not later.isEmpty():
+                raise OutOfOrderDelivery(f"delivery {pending[0].batch_id} arrived after a later one")
+        for i in range(0, len(pending), COMMITTED_TOGETHER):
+            part = pending[i:i + COMMITTED_TOGETHER]
+            ids = spark.createDataFrame([(d.batch_id, d.seq) for d in part], "batch_id long, _seq long")
+            store.apply(rows.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq"), part,
+                        source=source)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

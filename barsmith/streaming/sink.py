@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barsmith.sources.store import is_missing
+
 _LEDGER = T.StructType([
     T.StructField("epoch", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -33,8 +35,10 @@ class EpochLog:
     def committed(self) -> dict[int, str]:
         try:
             rows = self.spark.read.schema(_LEDGER).parquet(f"{self.root}/_ledger").collect()
-        except AnalysisException:
-            return {}
+        except AnalysisException as error:
+            if is_missing(error):
+                return {}
+            raise
         first: dict[int, str] = {}
         for r in sorted(rows, key=lambda r: (r["epoch"], r["committed_at"])):
             first.setdefault(int(r["epoch"]), r["attempt"])
