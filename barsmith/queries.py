@@ -77,6 +77,17 @@ def _dim_fct(spark, data_dir):
     return dim, facts.fct_daily_metrics(stg, dim)
 
 
+def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with their returns, for queries that need no key of the dimension."""
+    return indicators.daily_returns(_stg(spark, data_dir))
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return panel, stored once: the factor model reads it several times."""
+    panel = factors.return_panel(_returns(spark, data_dir))
+    return _warehouse(spark, "returns").write("staging/returns", panel)
+
+
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, new_work_root(spark, label))
 
@@ -239,19 +250,19 @@ def latest_metrics_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality -------------------------------------------------------------------
 def dq_no_null_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.no_null_close(_dim_fct(spark, data_dir)[1])
+    return quality.no_null_close(_returns(spark, data_dir))
 
 
 def dq_positive_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.positive_close(_dim_fct(spark, data_dir)[1])
+    return quality.positive_close(_returns(spark, data_dir))
 
 
 def dq_no_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.no_duplicate_grain(_dim_fct(spark, data_dir)[1])
+    return quality.no_duplicate_grain(_returns(spark, data_dir))
 
 
 def dq_returns_in_sane_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.returns_in_sane_range(_dim_fct(spark, data_dir)[1])
+    return quality.returns_in_sane_range(_returns(spark, data_dir))
 
 
 def dq_every_security_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,16 +288,16 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- factor model --------------------------------------------------------------
 def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factors.return_matrix(_dim_fct(spark, data_dir)[1])
+    return factors.return_matrix_from_panel(_panel(spark, data_dir))
 
 
 def market_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factors.market_return(_dim_fct(spark, data_dir)[1])
+    return factors.market_return_from_panel(_panel(spark, data_dir))
 
 
 def fct_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "exposure")
-    exposure = factors.fct_factor_exposure(_dim_fct(spark, data_dir)[1])
+    exposure = factors.exposures_from_panel(_panel(spark, data_dir))
     return factors.by_beta(wh.write(models.EXPOSURE, exposure))
 
 
@@ -321,13 +332,14 @@ def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_history(_dim_fct(spark, data_dir)[1], HISTORY_TICKER)
+    return reports.price_history(facts.daily_metrics(_stg(spark, data_dir)), HISTORY_TICKER)
 
 
 def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     dim, fct = _dim_fct(spark, data_dir)
-    exposure = factors.fct_factor_exposure(fct)
     wh = _warehouse(spark, "export")
+    fct = wh.write(models.FACT, fct)
+    exposure = factors.fct_factor_exposure(fct)
     return write_parquet_marts(spark, {"dim_security": dim, "fct_daily_metrics": fct,
                                        "fct_factor_exposure": exposure}, wh.path("exports"))
 

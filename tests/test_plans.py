@@ -44,3 +44,10 @@ def test_fact_shuffles_the_staged_rows_once_and_runs_no_python(spark, data_root)
 def test_no_cartesian_products(spark, data_root, name):
     text = plan(getattr(q, name)(spark, f"{data_root}/sf0.001"))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["return_matrix", "market_return"])
+def test_factor_queries_read_stored_returns(spark, data_root, name):
+    # The bars were read once, when the returns were written.
+    files = getattr(q, name)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not [f for f in files if "price_bars" in f]
