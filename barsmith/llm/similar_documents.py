@@ -176,15 +176,25 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInPandas(compare, "a long, b long"))
 
 
+def _all_at_least(edges: DataFrame) -> bool:
+    """Whether every id ``a`` has one neighbour ``b``, which points at no other id."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("id"), F.lit(2).alias("weight")),
+        F.struct(F.col("b").alias("id"), F.lit(1).alias("weight")))).alias("end")).select("end.*")
+    # Only ids that point elsewhere weigh 2 or more, and one that does so once weighs 2.
+    return (ends.groupBy("id").agg(F.sum("weight").alias("total"), F.max("weight").alias("most"))
+            .where("most = 2 AND total > 2").isEmpty())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component`` (the least id reachable) of all linked ids.
 
     Each round points every id at the least neighbour of its neighbours, so paths
-    halve, until nothing changes.
+    halve, until each id points at the least of its component.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    while True:
+    while not _all_at_least(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         # Every neighbour of an id, and the id itself, now points at its least neighbour.
@@ -192,10 +202,7 @@ def components(links: DataFrame) -> DataFrame:
         moved = (both.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(least.select("a", F.col("low").alias("b"))).where("a <> b")
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        moved = stored(moved, "links")
-        if moved.count() == edges.count() and moved.exceptAll(edges).isEmpty():
-            break
-        edges = moved
+        edges = stored(moved, "links")
     heads = edges.select(F.col("b").alias("doc_id")).distinct().select("doc_id", F.col("doc_id").alias("component"))
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("component")).unionByName(heads)
 
