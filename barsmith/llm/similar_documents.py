@@ -14,6 +14,9 @@ at:
    similar to any member.  Only where a shingle reaches into several groups are
    their members opened and compared.
 
+In all three steps a shared shingle counts only if enough shingles follow it in both
+sets, which copies with many changes of their own rule out for each other.
+
 A comparison starts with 1,024 parity bits of each set, which bound the number of
 differing shingles from below; only pairs within the bound have their whole sets
 compared.  Linked documents are then joined to components.
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.storage import read_table, stored
@@ -198,7 +201,6 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         # Every neighbour of an id, and the id itself, now points at its least neighbour.
-        least = stored(least, "least-neighbours")
         moved = (both.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(least.select("a", F.col("low").alias("b"))).where("a <> b")
                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -209,7 +211,13 @@ def components(links: DataFrame) -> DataFrame:
 
 def _members(matrix: DataFrame, groups: DataFrame) -> DataFrame:
     return (matrix.join(groups, "doc_id", "left")
-            .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("group")))
+            .select("shingle", "doc_id", "n", "reach", F.coalesce("component", "doc_id").alias("group")))
+
+
+def _may_overlap(one: str, two: str) -> Column:
+    """Whether sets that first meet at a shingle can be similar, by their rows for it."""
+    return ((4 * F.col(f"{one}.n") <= F.col(f"{two}.reach"))
+            & (4 * F.col(f"{two}.n") <= F.col(f"{one}.reach")))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -227,35 +235,47 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .agg(F.min("doc_id").alias("doc_id"), F.first("rare").alias("rare"),
                  F.first("parity").alias("parity")))
     sets = stored(sets, "distinct-sets")
-    rare = sets.select("doc_id", F.explode("rare").alias("shingle"))
-    several = stored(rare.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("docs"))
-                     .where("docs > 1").drop("docs"), "shared-shingles")
-    matrix = stored(rare.join(several, "shingle"), "rare-shingles")
-
-    closest = (matrix.where("doc_id <> leader").groupBy("doc_id", "leader").count()
-               .groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b"))
-               .select(F.col("doc_id").alias("a"), "b"))
-    links = stored(_linked(stored(_near(closest, sets), "near-leaders"), docs), "leader-links")
-    groups = stored(components(links), "groups")
+    # Two sets have nothing in common before the first shingle they share.  With r shingles left
+    # from there on, a set of n is similar to sets of (9 * r - 4 * n) / 4 shingles at most.
+    rare = (sets.select("doc_id", "n", F.posexplode("rare").alias("place", "shingle"))
+            .select("shingle", "doc_id", "n", (9 * (F.col("n") - F.col("place")) - 4 * F.col("n")).alias("reach")))
+    # The set that meets a shingle earliest has the fewest shingles of its own: it leads.
+    first = F.min(F.struct((-F.col("reach") / F.col("n")).alias("late"), "doc_id", "n", "reach"))
+    leaders = stored(rare.groupBy("shingle").agg(first.alias("leader"), F.count(F.lit(1)).alias("docs"))
+                     .where("docs > 1").select("shingle", "leader.*").drop("late"), "shared-shingles")
+    matrix = stored(rare.join(leaders.select("shingle"), "shingle", "left_semi"), "rare-shingles")
+
+    closest = (matrix.alias("one").join(leaders.alias("two"), (F.col("one.shingle") == F.col("two.shingle"))
+                                        & (F.col("one.doc_id") != F.col("two.doc_id")) & _may_overlap("one", "two"))
+               .groupBy(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("leader")).count()
+               .groupBy("a").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")))
+    groups = stored(components(_linked(stored(_near(closest, sets), "near-leaders"), docs)), "groups")
 
     # First one document of each group stands for it, so that groups which belong
     # together become one before any are opened.
-    heads = _members(matrix, groups).groupBy("shingle", "group").agg(F.min("doc_id").alias("a"))
-    lowest = heads.groupBy("shingle").agg(F.min_by("a", "group").alias("b"), F.count(F.lit(1)).alias("groups"))
-    bridges = heads.join(lowest.where("groups > 1"), "shingle").where("a <> b").select("a", "b").distinct()
-    links = links.unionByName(stored(_linked(stored(_near(bridges, sets), "near-heads"), docs), "head-links"))
+    heads = _members(matrix, groups).groupBy("shingle", "group").agg(first.alias("head")).select(
+        "shingle", "group", "head.*")
+    lead = (heads.groupBy("shingle").agg(F.min(F.struct("late", "doc_id", "n", "reach")).alias("head"),
+                                         F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("shingle", "head.*"))
+    bridges = (heads.alias("one").join(lead.alias("two"), (F.col("one.shingle") == F.col("two.shingle"))
+                                       & (F.col("one.doc_id") != F.col("two.doc_id")) & _may_overlap("one", "two"))
+               .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
+    known = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    links = known.unionByName(_linked(stored(_near(bridges, sets), "near-heads"), docs))
     groups = stored(components(links), "groups")
 
     # Shingles that are in the union of more than one group.
     member = _members(matrix, groups)
     open_at = (member.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                .where("low < high").select("shingle"))
-    opened = stored(member.join(open_at, "shingle"), "opened-groups")
-    one = opened.select("shingle", F.col("doc_id").alias("a"), F.col("group").alias("group_a"))
-    two = opened.select("shingle", F.col("doc_id").alias("b"), F.col("group").alias("group_b"))
-    across = one.join(two, "shingle").where("group_a < group_b").select("a", "b").distinct()
+    opened = stored(member.join(open_at, "shingle", "left_semi"), "opened-groups")
+    across = (opened.alias("one").join(opened.alias("two"), (F.col("one.shingle") == F.col("two.shingle"))
+                                       & (F.col("one.group") < F.col("two.group")) & _may_overlap("one", "two"))
+              .select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct())
     found = _linked(stored(_near(across, sets), "near-pairs"), docs)
-    component = components(links.unionByName(found))
+    known = groups.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
+    component = components(known.unionByName(found))
 
     by_key = (sets.select("key", "n", "doc_id").join(component, "doc_id", "left")
               .select("key", "n", F.coalesce("component", "doc_id").alias("component_id")))
