@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from barsmith.operators.factors import by_beta, fct_factor_exposure
 from barsmith.operators.quality import DataQualityError, dq_gate, dq_report
 from barsmith.operators.reports import price_history, top_movers
 from barsmith.plans.exports import export_csv, export_parquet
-from barsmith.plans.models import DIMENSION, EXPOSURE, FACT, STAGING, build_models
+from barsmith.plans.models import DIMENSION, EXPOSURE, FACT, STAGING, Models, build_models
 from barsmith.plans.replay import REPLAYED_ROWS_SQL, replay_deliveries
-from barsmith.sources.bars import conform_raw
+from barsmith.sources.bars import conform_raw, select_bars
 from barsmith.sources.store import Warehouse
 
 SUMMARY_SCHEMA = T.StructType([
@@ -65,10 +66,13 @@ def _model_counts(wh: Warehouse, raw: DataFrame) -> RunSummary:
                       wh.read(FACT).count())
 
 
-def _model_gate_publish(wh: Warehouse, raw: DataFrame, master: DataFrame) -> RunSummary:
+def _model_gate_publish(wh: Warehouse, raw: DataFrame, master: DataFrame,
+                        own_checks: Sequence[Callable[[Models], DataFrame]] = ()) -> RunSummary:
     models = build_models(wh, raw, master)
     summary = _model_counts(wh, raw)
     report = dq_report(models.fact, models.dimension)
+    for check in own_checks:
+        report = report.unionByName(check(models))
     try:
         dq_gate(report)
     except DataQualityError as err:
@@ -108,6 +112,20 @@ def eod_full_refresh_run(wh: Warehouse, bars: DataFrame, master: DataFrame) -> R
     return _model_gate_publish(wh, wh.raw.read(), master)
 
 
+def selected_run(wh: Warehouse, bars: DataFrame, master: DataFrame,
+                 tickers: Iterable[str] | DataFrame | None = None, n_days: int | None = None,
+                 own_checks: Sequence[Callable[[Models], DataFrame]] = ()) -> RunSummary:
+    """The daily job for chosen tickers and their last ``n_days`` session days only.
+
+    The chosen bars replace the raw table, so every series starts inside the
+    selection.  ``own_checks`` take the written models and return one row each
+    of ``check_name``, ``passed`` and ``offending``; the gate heeds them after
+    the standard checks.
+    """
+    wh.raw.replace(select_bars(conform_raw(bars), tickers, n_days))
+    return _model_gate_publish(wh, wh.raw.read(), master, own_checks)
+
+
 def scheduled_elt(wh: Warehouse, bars: DataFrame, master: DataFrame) -> RunSummary:
     """Full load of the raw bars and the three models, with no gate, exposures or export."""
     _replace_raw(wh, bars)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,17 +27,20 @@ class Models:
 
 
 def build_models(wh: Warehouse, raw: DataFrame, master: DataFrame,
-                 quarantine: bool = False) -> Models:
+                 quarantine: bool = False,
+                 before_commit: Callable[[str], None] | None = None) -> Models:
     """Rebuild staging, then the dimension from the written staging, then the fact.
 
     Each table replaces its previous version and is read back before the next
     model uses it, so every model starts from stored data and a rerun from the
     same raw table gives the same tables.  The raw table is never changed.
     With ``quarantine`` the rows staging rejects are written beside it.
+    ``before_commit`` is called with each table's name when its rows are written
+    but not yet current; an error there leaves the previous version in place.
     """
-    stg = wh.write(STAGING, stg_prices(raw))
+    stg = wh.write(STAGING, stg_prices(raw), before_commit)
     if quarantine:
         wh.write(QUARANTINE, stg_rejected_bars(raw))
-    dim = wh.write(DIMENSION, dim_security(stg, master))
-    fct = wh.write(FACT, fct_daily_metrics(stg, dim))
+    dim = wh.write(DIMENSION, dim_security(stg, master), before_commit)
+    fct = wh.write(FACT, fct_daily_metrics(stg, dim), before_commit)
     return Models(stg, dim, fct)

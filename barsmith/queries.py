@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import correlation, dimension, facts, factors, indicators, loads
-from barsmith.operators import quality, reports, staging
+from barsmith.operators import calendar, quality, reports, staging, tracing
 from barsmith.plans import jobs, models, replay
 from barsmith.plans.exports import export_csv as write_csv_report
 from barsmith.plans.exports import export_parquet as write_parquet_marts
@@ -27,6 +27,8 @@ from barsmith.streaming import staging as stream_staging
 HISTORY_TICKER = "XMKT"
 SELECTED_SECTOR = "Energy"
 SELECTED_DAYS = 60
+UNIVERSE_DAYS = 600
+REBUILD_FROM = "2024-07-01 00:00:00"
 
 # DuckDB SQL over ``price_bars`` and ``security_master``: the Energy tickers and
 # XMKT on the last 60 session days of the batch.
@@ -312,6 +314,24 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_movers(fct, dim)
 
 
+def top_movers_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    dim, fct = _dim_fct(spark, data_dir)
+    return reports.top_movers_window(fct, dim)
+
+
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar.monthly_bars(_stg(spark, data_dir))
+
+
+def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = _warehouse(spark, "sessions").write(models.STAGING, _stg(spark, data_dir))
+    return calendar.missing_sessions(stg, read_table(spark, data_dir, "market_holidays"))
+
+
+def trace_extreme_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracing.trace_extreme_returns(_raw(spark, data_dir), _batches(spark, data_dir))
+
+
 def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     dim, fct = _dim_fct(spark, data_dir)
     return reports.sector_daily_returns(fct, dim)
@@ -390,6 +410,58 @@ def factor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.factor_refresh(wh)
 
 
+def selected_universe_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily run over the securities the master lists and their last 600 session days.
+
+    Sessions missing from the run's staging are a check of its own in the gate.
+    """
+    wh = _warehouse(spark, "selected")
+    master, holidays = _master(spark, data_dir), read_table(spark, data_dir, "market_holidays")
+
+    def no_missing_sessions(written: models.Models) -> DataFrame:
+        n = F.coalesce(F.sum("n_sessions"), F.lit(0))
+        return calendar.missing_sessions(written.staging, holidays).agg(
+            F.lit("no_missing_sessions").alias("check_name"), (n == 0).alias("passed"), n.alias("offending"))
+
+    failed = []
+    try:
+        summary = jobs.selected_run(wh, _raw(spark, data_dir), master, master.select("ticker"), UNIVERSE_DAYS,
+                                    [no_missing_sessions])
+    except jobs.GateFailed as stopped:
+        summary, failed = stopped.summary, stopped.failed
+    counts = F.array(*[F.lit(n) for _, n in failed]).cast("array<long>")
+    span = wh.read(models.STAGING).agg(F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"))
+    return span.crossJoin(summary.to_frame(spark)).select(
+        "first_day", "last_day", "raw_rows", "staged_rows", "dim_rows", "fact_rows", "gate_passed", "failed_checks",
+        counts.alias("offending"), "exposure_rows")
+
+
+def interrupted_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after a rebuild that stopped while writing it, and after the next whole one."""
+    wh = _warehouse(spark, "rebuild")
+    raw, master = _raw(spark, data_dir), _master(spark, data_dir)
+
+    def stop(table: str) -> None:
+        if table == models.FACT:
+            raise _Stop(f"stopped before {table} was complete")
+
+    models.build_models(wh, raw.where(F.col("ingested_at") < F.lit(REBUILD_FROM).cast("timestamp")), master)
+    try:
+        models.build_models(wh, raw, master, before_commit=stop)
+    except _Stop:
+        pass
+    stopped = wh.read(models.FACT)
+    finished = models.build_models(wh, raw, master).fact
+    return (stopped.select(F.lit("stopped").alias("state"), "*")
+            .unionByName(finished.select(F.lit("finished").alias("state"), "*")))
+
+
+def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that a full refresh would add to staging or change, after daily incremental loads."""
+    return tracing.staging_drift(staging.stg_prices(replay_batches_incremental(spark, data_dir)),
+                                 _stg(spark, data_dir))
+
+
 # -- streams -------------------------------------------------------------------
 def _bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``price_bars`` read as a stream of landed files, conformed to the raw layout."""

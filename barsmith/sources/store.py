@@ -37,6 +37,12 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+VERSIONS_SCHEMA = T.StructType([
+    T.StructField("number", T.LongType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
 MARKS_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()),
     T.StructField("max_date", T.TimestampType()),
@@ -287,17 +293,43 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame,
+              before_commit: Callable[[str], None] | None = None) -> DataFrame:
         """Replace ``table`` with ``df`` and return the table read back.
 
-        ``df`` must not read ``table`` itself: an overwrite removes the files
-        the plan would read.
+        The rows go to a new folder, and one log row then makes it the table's
+        current version.  Readers find the previous version whole until that
+        moment, also when the write stops halfway.  Earlier versions stay on
+        disk, so that readers who hold them can finish.
         """
-        df.write.mode("overwrite").parquet(self.path(table))
+        version = uuid.uuid4().hex
+        df.write.parquet(self._version_path(table, version))
+        if before_commit is not None:
+            before_commit(table)
+        entry = (len(self._versions(table)) + 1, version, dt.datetime.now(dt.timezone.utc))
+        self.spark.createDataFrame([entry], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.path(table)}/_versions")
         return self.read(table)
 
+    def _version_path(self, table: str, version: str) -> str:
+        return f"{self.path(table)}/version={version}"
+
+    def _versions(self, table: str) -> list:
+        """One row for each completed write of ``table``, the current one last."""
+        try:
+            rows = self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.path(table)}/_versions").collect()
+        except AnalysisException as error:
+            if is_missing(error):
+                return []
+            raise
+        return sorted(rows, key=lambda r: (r["number"], r["committed_at"]))
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        """The current version of ``table``; it is an error for none to be complete."""
+        versions = self._versions(table)
+        if not versions:
+            raise LookupError(f"no complete version of {table} in {self.root}")
+        return self.spark.read.parquet(self._version_path(table, versions[-1]["version"]))
 
     def exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        return bool(self._versions(table))

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("price_bars", "security_master", "bar_batches")
+TABLES = ("price_bars", "security_master", "bar_batches", "market_holidays")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
