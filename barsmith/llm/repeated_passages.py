@@ -230,8 +230,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                     "shared-anchors")
     # One document stands for all with its text; only its id meets the texts again.
     holder = docs.groupBy("key", "size").agg(F.min("doc_id").alias("doc_id"))
-    lists = (every.join(shared, "anchor").distinct().groupBy("key", "size")
-             .agg(F.collect_list(F.struct("anchor", "place", "first", "last", "many")).alias("anchors"))
+    # The set leaves one of equal rows from copies.  Unlike a distinct() here, it lets Spark split
+    # a frequent anchor in the join.
+    lists = (every.join(shared, "anchor").groupBy("key", "size")
+             .agg(F.collect_set(F.struct("anchor", "place", "first", "last", "many")).alias("anchors"))
              .join(holder, ["key", "size"]).select("doc_id", "anchors"))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

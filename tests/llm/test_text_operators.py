@@ -79,7 +79,10 @@ def test_similar_documents_equal_brute_force(documents):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
-def test_repeated_passages_equal_brute_force(documents):
+@pytest.mark.parametrize("gathered", [repeated_passages.GATHERED, 2])
+def test_repeated_passages_equal_brute_force(documents, monkeypatch, gathered):
+    # With 2, anchors that occur more often take the way of very frequent ones.
+    monkeypatch.setattr(repeated_passages, "GATHERED", gathered)
     rows = _copies()
     data = {i: (t or "").encode() for i, t in rows}
     seen = {}
