@@ -169,6 +169,19 @@ def test_likelihood_prefers_the_order_of_the_corpus(documents):
     assert (got[3].log_likelihood, got[3].mean_log_likelihood) == (0, None)
 
 
+def test_every_repeated_word_has_its_own_likelihood(documents):
+    # Made-up words, more than the network tells apart by its first two digits.
+    known = [f"word{i}" for i in range(4000)]
+    docs = documents([(i, " ".join(known)) for i in range(4)] + [(9, "wrod3999")])
+    vocabulary = pseudo_likelihood.Vocabulary(pseudo_likelihood.frequent_words(docs))
+    tokens, first = vocabulary.tokens([" ".join(known)])
+    assert len(set(tokens[first[0]:first[0] + 4000].tolist())) == 4000
+    network = pseudo_likelihood.train(docs, vocabulary)
+    texts = [(i, f"word1 word2 {w} word4 word5") for i, w in enumerate(known[-50:] + ["wrod3999", "never"])]
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score(documents(texts), vocabulary, network).collect()}
+    assert max(got[50], got[51]) < min(got[i] for i in range(50))
+
+
 @pytest.mark.parametrize("operator", [
     similar_documents.similar_groups, repeated_passages.remove_repeats, syncmers.fingerprint_table, mixing.mixed_sizes])
 def test_empty_tables(spark, operator):
