@@ -4,7 +4,10 @@ All text blocks of a page with the same path of tags from the root form a group.
 A path's ratio is its text length per block, its second ratio the punctuation per
 block; both are smoothed over neighbouring blocks and multiplied.  Running text
 gives high values, link lists and labels low ones.  Blocks above a threshold show
-where the article is: the innermost section that holds nearly all of their text.
+where the article is: the innermost section that holds nearly all of their text,
+widened to the article or main element around it.  A page without such an element
+gives the section that holds all of these blocks and the headline before them; of
+the page's body, only the headline is added.
 Every block of that section belongs to the article, short ones too, except those
 in parts that are marked as menus, adverts, comments and the like.
 """
@@ -160,10 +163,24 @@ def main_text(page: str | None) -> str:
             while at:
                 at.weight += len(text)
                 at = at.parent
-    # The innermost section with nearly all chosen text; its depth is its path's.
-    section = max((s for e, _ in blocks for s in _sections(e) if s.weight >= HELD_SHARE * total),
-                  key=lambda s: s.path.count("/"))
-    return "\n".join(t for e, t in blocks if section in _sections(e))
+    section = _innermost(blocks, HELD_SHARE * total)
+    around = next((s for s in _sections(section) if s.tag in ("article", "main")), None)
+    section = around or _innermost(blocks, total)
+    inside = [section in _sections(e) for e, _ in blocks]
+    titles = [i for i, (e, _) in enumerate(blocks) if e.tag == "h1"]
+    if not around and not any(inside[i] for i in titles):
+        for i in [i for i in titles if i < inside.index(True)][-1:]:
+            inside[i] = True
+            both = next(s for s in _sections(section) if s in _sections(blocks[i][0]))
+            if both.tag not in ("html", "body"):
+                inside = [both in _sections(e) for e, _ in blocks]
+    return "\n".join(t for (_, t), own in zip(blocks, inside) if own)
+
+
+def _innermost(blocks: list[tuple[Element, str]], weight: float) -> Element:
+    """The innermost section of at least this weight; its depth is its path's."""
+    return max((s for e, _ in blocks for s in _sections(e) if s.weight >= weight),
+               key=lambda s: s.path.count("/"))
 
 
 def _sections(element: Element) -> list[Element]:

@@ -109,6 +109,18 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text(None) == main_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_keeps_all_parts_of_a_nested_article(tag):
+    long = "This part is long, and it has stops. It goes on, as articles do. " * 8
+    body = "".join(f"<p>{long}</p>" for _ in range(8))
+    lead = "The lead is shorter, but it has stops too. It tells, in brief, what follows. " * 5
+    page = (f"<body><div><a href=/>Home</a></div><{tag}><h1>Title</h1><div><p>{lead}</p></div>"
+            f"<div class=content>{body}</div><div><p>{lead}</p></div></{tag}><div><a href=/x>More</a></div></body>")
+    assert main_text.main_text(page).split("\n") == ["Title", lead.strip(), *[long.strip()] * 8, lead.strip()]
+    page = f"<body><div><a href=/>Home</a></div><{tag}><h1>Title</h1><div class=content>{body}</div></{tag}></body>"
+    assert main_text.main_text(page).split("\n") == ["Title", *[long.strip()] * 8]
+
+
 def test_classifier_on_held_out_texts_and_group_names():
     rng = random.Random(2)
     def text(toxic):
