@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from barsmith import queries
 from barsmith.operators import quality
 from barsmith.schemas import FACT_COLUMNS
 
@@ -81,3 +82,13 @@ def test_extra_checks_share_the_scan(spark):
     names = [r["check_name"] for r in report.collect()]
     assert names[-1] == "close_below_100"
     assert _report(fct, _dim(spark, ["A"])).keys() <= set(names)
+
+
+def test_duplicates_of_the_master_are_found(spark, data_root, tmp_path):
+    bars = spark.read.parquet(f"{data_root}/sf0.001/price_bars.parquet")
+    master = spark.read.parquet(f"{data_root}/sf0.001/security_master.parquet")
+    one = master.join(bars.select("ticker").distinct(), "ticker", "left_semi").orderBy("ticker").limit(1)
+    bars.join(one.select("ticker"), "ticker", "left_semi").write.parquet(str(tmp_path / "price_bars.parquet"))
+    one.unionByName(one).write.parquet(str(tmp_path / "security_master.parquet"))
+    found = queries.dq_no_duplicate_grain(spark, str(tmp_path)).first()
+    assert found.offending > 0 and not found.passed
