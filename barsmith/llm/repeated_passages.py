@@ -165,8 +165,12 @@ class Surroundings:
 
 def _texts(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"),
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("key"),
                        F.octet_length(text).alias("size"))
+    # Rows without an id are known by their text.
+    unnamed = F.col("doc_id").isNull()
+    return docs.withColumn("row_id", F.struct("doc_id", F.when(unnamed, F.col("key")).alias("key"),
+                                              F.when(unnamed, F.col("size")).alias("size")))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,7 +212,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges in repeated passages, by ``key`` and ``size`` of the text.
 
-    ``docs`` has ``doc_id``, ``text``, ``key`` and ``size``.  Ranges may overlap.
+    ``docs`` has ``row_id``, ``text``, ``key`` and ``size``.  Ranges may overlap.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -229,12 +233,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                     .where("low <> high").select("anchor", (F.col("n") > GATHERED).alias("many")),
                     "shared-anchors")
     # One document stands for all with its text; only its id meets the texts again.
-    holder = docs.groupBy("key", "size").agg(F.min("doc_id").alias("doc_id"))
+    holder = docs.groupBy("key", "size").agg(F.max("row_id").alias("row_id"))
     # The set leaves one of equal rows from copies.  Unlike a distinct() here, it lets Spark split
     # a frequent anchor in the join.
     lists = (every.join(shared, "anchor").groupBy("key", "size")
              .agg(F.collect_set(F.struct("anchor", "place", "first", "last", "many")).alias("anchors"))
-             .join(holder, ["key", "size"]).select("doc_id", "anchors"))
+             .join(holder, ["key", "size"]).select("row_id", "anchors"))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -253,7 +257,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                                         "around": b"", "key": key, "size": size, "many": True})
 
     out = "anchor long, place int, before int, around binary, key long, size int, many boolean"
-    ready = docs.join(lists, "doc_id").select("text", "key", "size", "anchors")
+    ready = docs.join(lists, "row_id").select("text", "key", "size", "anchors")
     around = stored(ready.mapInPandas(lambda batches: (b[[c.split()[0] for c in out.split(", ")]]
                                                        for b in surroundings(batches)), out), "surroundings")
     ranges = "key long, size int, begin int, end int"
@@ -271,7 +275,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal runs of removed bytes) are of
     the UTF-8 text; a null text is empty.  Of equal texts of 200 bytes or more nothing
-    is left.  Rows that share an id must share their text.
+    is left.  Rows that share an id must share their text; rows without an id need not.
     """
     docs = _texts(docs.select("doc_id", "text"))
     copies = docs.groupBy("key", "size").agg(F.count(F.lit(1)).alias("copies"))
@@ -304,8 +308,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (docs.join(known, ["key", "size"], "left")
-            .select("doc_id", "text", F.coalesce("copies", F.lit(1)).alias("copies"), "ranges")
-            .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+            # As a string, since pandas holds whole numbers beside nulls as inexact floats.
+            .select(F.col("doc_id").cast("string"), "text", F.coalesce("copies", F.lit(1)).alias("copies"), "ranges")
+            .mapInPandas(cut, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,16 @@ def test_repeated_passages_equal_brute_force(documents, monkeypatch, gathered):
         assert (bytes(got[i].kept), got[i].n_removed, got[i].n_spans) == (kept, sum(gone[i]), spans)
 
 
+def test_repeats_in_rows_without_an_id_are_removed(documents):
+    rng = random.Random(3)
+    passage = " ".join(_words(rng, 80))
+    texts = [" ".join(_words(rng, 50)) + passage + " ".join(_words(rng, 50)) for _ in range(3)]
+    rows = [(None, texts[0]), (None, texts[1]), ((1 << 60) + 1, texts[2]), (None, " ".join(_words(rng, 90)))]
+    got = repeated_passages.remove_repeats(documents(rows)).collect()
+    assert sorted(r.n_removed >= len(passage) for r in got) == [False, True, True, True]
+    assert [r.doc_id for r in got if r.doc_id is not None] == [(1 << 60) + 1]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
       <div class="ad">Buy this now, it is very good.</div><article><h1>Title</h1><p>First &amp; <b>best</b>,
