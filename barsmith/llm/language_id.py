@@ -30,6 +30,7 @@ TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 50
 RIDGE = 0.1
 BATCH_TEXTS = 128
+CHOICE_PARTS = 256
 PIECE_BYTES = 1 << 22
 
 # Codes of n-grams: one byte, then two bytes, then three.
@@ -82,10 +83,13 @@ class LanguageModel:
 def _chosen_texts(rows: DataFrame, lang_col: str, per_language: int) -> DataFrame:
     """``per_language`` distinct texts of each language at most, in the order of a hash of the text."""
     hashed = rows.select(F.col(lang_col).alias("lang"), "text", F.xxhash64("text").alias("hash"))
-    order = Window.partitionBy("lang").orderBy("hash")
-    first = (hashed.select("lang", "hash").distinct().withColumn("place", F.row_number().over(order))
-             .where(F.col("place") <= per_language))
-    return hashed.join(first, ["lang", "hash"]).dropDuplicates(["lang", "hash"])
+    first = hashed.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(CHOICE_PARTS)))
+    # The least hashes of each part first, so that no task meets all hashes of a language.
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("hash")
+        first = first.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    # ``per_language`` rows of each language.
+    return hashed.join(F.broadcast(first.drop("part")), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
 
 
 def _map_texts(rows: DataFrame, apply, name: str) -> list[tuple[str, np.ndarray]]:
