@@ -50,18 +50,19 @@ def pending_deliveries(batches: DataFrame, store: RawBarStore,
 
 def replay_deliveries(spark: SparkSession, bars: DataFrame, batches: DataFrame,
                       store: RawBarStore, chunk_size: int | None = None,
-                      before_commit: Callable[[list[int]], None] | None = None
-                      ) -> list[LoadResult]:
+                      before_commit: Callable[[list[int]], None] | None = None,
+                      commit_each: bool = False) -> list[LoadResult]:
     """Apply every delivery not yet committed in ``store``, in delivery order.
 
     The first delivery and any with ``full_refresh`` replace the table with all
     their rows; every other delivery appends the rows the incremental rule
     admits against the table as it stands after the deliveries before it.
     Pending deliveries are applied ``chunk_size`` at a time (all at once by
-    default), each chunk in one pass and one commit; a rerun skips committed
-    deliveries, and a chunk interrupted before its commit leaves no rows in the
-    table and is applied again.  ``before_commit`` is called with a chunk's
-    sequence numbers after its rows are written and before its commit.
+    default), each chunk in one pass and one commit, or with ``commit_each`` in one
+    commit for each delivery.  A rerun skips committed deliveries; what was stopped
+    before its commit leaves no rows in the table and is applied again.
+    ``before_commit`` is called before each commit with the sequence numbers that
+    it covers, after their rows are written.
     """
     pending = pending_deliveries(batches, store)
     if not pending:
@@ -77,7 +78,7 @@ def replay_deliveries(spark: SparkSession, bars: DataFrame, batches: DataFrame,
         # one row per delivery of the chunk (a proven bound) attaches the order.
         wanted = landed.where(F.col("batch_id").isin([d.batch_id for d in chunk]))
         rows = wanted.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq")
-        results.extend(store.apply(rows, chunk, before_commit))
+        results.extend(store.apply(rows, chunk, before_commit, commit_each=commit_each))
     return results
 
 

@@ -135,7 +135,7 @@ def incremental_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_batches_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_root(spark, "replay")
     store = RawBarStore(spark, f"{root}/raw")
-    replay.replay_deliveries(spark, _raw(spark, data_dir), _batches(spark, data_dir), store)
+    replay.replay_deliveries(spark, _raw(spark, data_dir), _batches(spark, data_dir), store, commit_each=True)
     return store.read()
 
 
@@ -252,11 +252,11 @@ def latest_metrics_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- quality -------------------------------------------------------------------
 def dq_no_null_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.no_null_close(_returns(spark, data_dir))
+    return quality.no_null_close(_dim_fct(spark, data_dir)[1])
 
 
 def dq_positive_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.positive_close(_returns(spark, data_dir))
+    return quality.positive_close(_dim_fct(spark, data_dir)[1])
 
 
 def dq_no_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def dq_no_duplicate_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_returns_in_sane_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.returns_in_sane_range(_returns(spark, data_dir))
+    return quality.returns_in_sane_range(_dim_fct(spark, data_dir)[1])
 
 
 def dq_every_security_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from barsmith.operators.loads import advance_marks
 from barsmith.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -65,6 +67,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def append_log(spark: SparkSession, entries: list[tuple], schema: T.StructType, path: str) -> None:
+    """Add a few rows to a log in one file, so that readers see all of them or none."""
+    columns = [pa.array(values, to_arrow_type(field.dataType)) for values, field in zip(zip(*entries), schema)]
+    # An Arrow table becomes a local relation, which needs no Python worker.
+    rows = spark.createDataFrame(pa.Table.from_arrays(columns, names=schema.names), schema)
+    rows.coalesce(1).write.mode("append").parquet(path)
+
+
 @dataclass(frozen=True)
 class LoadResult:
     seq: int
@@ -119,20 +129,41 @@ class RawBarStore:
 
     def read(self) -> DataFrame:
         """The raw table: every row of the committed segments since the last replacement."""
-        live = self._live(self.commits())
-        attempts = list(dict.fromkeys(c["attempt"] for c in live))
+        return self._rows(self._live(self.commits()))
+
+    def _rows(self, commits: list) -> DataFrame:
+        attempts = list(dict.fromkeys(c["attempt"] for c in commits if c["rows_appended"] or c["replaced"]))
         paths = [f"{self.segments_path}/attempt={a}" for a in attempts]
         if not paths:
             return self.spark.createDataFrame([], RAW_SCHEMA)
         return self.spark.read.schema(RAW_SCHEMA).parquet(*paths).select(*RAW_COLUMNS)
 
     def marks(self) -> DataFrame | None:
-        """Each stored ticker's largest ``date``, as of the last commit."""
+        """Each stored ticker's largest ``date``, as of the last commit.
+
+        Marks are stored once for deliveries written together.  After a stop among
+        those, they follow from the marks before them and the rows committed since.
+        """
         commits = self.commits()
         if not commits:
             return None
-        return self.spark.read.schema(MARKS_SCHEMA).parquet(
-            f"{self.marks_path}/attempt={commits[-1]['marks_attempt']}")
+        last = commits[-1]
+        stored = None if last["marks_attempt"] is None else self.spark.read.schema(MARKS_SCHEMA).parquet(
+            f"{self.marks_path}/attempt={last['marks_attempt']}")
+        written = last["attempt"].split("/")[0]
+        if written == last["marks_attempt"]:
+            return stored
+        since = [c for c in self._live(commits) if c["attempt"].split("/")[0] == written]
+        return advance_marks(stored, self._rows(since))
+
+    def _marks_on_disk(self) -> str | None:
+        """The attempt that stored the marks of the last commit; they are written if none did."""
+        last = (self.commits() or [None])[-1]
+        if last is None or last["attempt"].split("/")[0] == last["marks_attempt"]:
+            return last and last["marks_attempt"]
+        attempt = uuid.uuid4().hex
+        self.marks().write.parquet(f"{self.marks_path}/attempt={attempt}")
+        return attempt
 
     # -- loading -----------------------------------------------------------
     def replace(self, batch: DataFrame, seq: int | None = None, batch_id: int | None = None,
@@ -168,8 +199,9 @@ class RawBarStore:
 
     def apply(self, rows: DataFrame, deliveries: list[Delivery],
               before_commit: Callable[[list[int]], None] | None = None,
-              source: str | None = None, covers: list[int] | None = None) -> list[LoadResult]:
-        """Apply consecutive deliveries in order and commit them together.
+              source: str | None = None, covers: list[int] | None = None,
+              commit_each: bool = False) -> list[LoadResult]:
+        """Apply consecutive deliveries in order and commit them together, or one by one.
 
         ``rows`` holds the deliveries' bars with a ``_seq`` column naming the
         delivery (or, for a single delivery, no such column).  Each delivery is
@@ -179,29 +211,44 @@ class RawBarStore:
         before delivery k is the larger of its stored mark and the largest date
         it had in the chunk's earlier deliveries since the last replacement; a
         row at or below the mark cannot raise it, so marks are a running max and
-        the whole chunk is classified in one pass; one segment and one ledger
-        write commit it.
+        the whole chunk is classified in one pass, which writes one segment.  One
+        ledger write then commits the chunk; with ``commit_each`` every delivery has
+        rows and a ledger write of its own, so that readers meet the table as it
+        stands after each, and a stop loses none that is committed.
         """
         spark = self.spark
         ordered = sorted(deliveries, key=lambda d: d.seq)
         attempt = uuid.uuid4().hex
         if len(ordered) == 1 and ordered[0].replaces:
-            counts = self._write_whole(rows, attempt, ordered[0].seq)
+            counts, commit_each = self._write_whole(rows, attempt, ordered[0].seq), False
         else:
-            counts = self._write_admitted(rows, ordered, attempt)
-        if before_commit is not None:
-            before_commit([d.seq for d in ordered])
+            counts = self._write_admitted(rows, ordered, attempt, commit_each)
+        if not commit_each:
+            if before_commit is not None:
+                before_commit([d.seq for d in ordered])
+            return self._commit(ordered, counts, attempt, attempt, source, covers or [])
+        results = []
+        base = self._marks_on_disk()
+        for d in ordered:
+            if before_commit is not None:
+                before_commit([d.seq])
+            base = attempt if d is ordered[-1] else None if d.replaces else base
+            results += self._commit([d], counts, f"{attempt}/_seq={d.seq}", base, source, [])
+        return results
+
+    def _commit(self, deliveries: list[Delivery], counts: dict[int, tuple[int, int]], attempt: str,
+                marks_attempt: str | None, source: str | None, covers: list[int]) -> list[LoadResult]:
+        """Make written deliveries part of the table with one write to the ledger."""
         now = dt.datetime.now(dt.timezone.utc)
         results, entries = [], []
-        for d in ordered:
+        for d in deliveries:
             received, appended = counts.get(d.seq, (0, 0))
-            entries.append((d.seq, d.batch_id, attempt, attempt, d.replaces, received, appended,
+            entries.append((d.seq, d.batch_id, attempt, marks_attempt, d.replaces, received, appended,
                             now, source))
             results.append(LoadResult(d.seq, d.batch_id, d.replaces, received, appended))
-        entries += [(ordered[-1].seq, b, attempt, attempt, ordered[-1].replaces, None, None, now, source)
-                    for b in covers or []]
-        spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.ledger_path)
+        last = deliveries[-1]
+        entries += [(last.seq, b, attempt, marks_attempt, last.replaces, None, None, now, source) for b in covers]
+        append_log(self.spark, entries, LEDGER_SCHEMA, self.ledger_path)
         return results
 
     def _write_whole(self, rows: DataFrame, attempt: str, seq: int) -> dict[int, tuple[int, int]]:
@@ -213,8 +260,8 @@ class RawBarStore:
         n = written.count()
         return {seq: (n, n)}
 
-    def _write_admitted(self, rows: DataFrame, ordered: list[Delivery],
-                        attempt: str) -> dict[int, tuple[int, int]]:
+    def _write_admitted(self, rows: DataFrame, ordered: list[Delivery], attempt: str,
+                        apart: bool) -> dict[int, tuple[int, int]]:
         """Write what the deliveries add to the table, and the marks after the last of them."""
         spark = self.spark
         if "_seq" not in rows.columns:
@@ -224,12 +271,17 @@ class RawBarStore:
         carry = None if any(d.replaces for d in ordered[:1]) else self.marks()
         classified = classify_deliveries(rows, log, carry).persist(StorageLevel.MEMORY_AND_DISK)
         last_base = max((d.seq for d in ordered if d.replaces), default=None)
-        # Rows before the chunk's last replacement are never part of the table.
         live = classified.where(F.col("_appended"))
-        if last_base is not None:
+        if last_base is not None and not apart:
+            # Rows before the chunk's last replacement are never part of the table.
             live = live.where(F.col("_seq") >= last_base)
-        live.select(*RAW_COLUMNS).write.mode("error").parquet(
-            f"{self.segments_path}/attempt={attempt}")
+        path = f"{self.segments_path}/attempt={attempt}"
+        if apart:
+            # Small deliveries share a task, and a large one is split.
+            (live.select(*RAW_COLUMNS, "_seq").hint("rebalance", "_seq")
+             .write.mode("error").partitionBy("_seq").parquet(path))
+        else:
+            live.select(*RAW_COLUMNS).write.mode("error").parquet(path)
         counts = {r["_seq"]: (int(r["received"]), int(r["appended"])) for r in
                   classified.groupBy("_seq").agg(F.count(F.lit(1)).alias("received"),
                                              F.count_if("_appended").alias("appended")).collect()}
@@ -307,8 +359,7 @@ class Warehouse:
         if before_commit is not None:
             before_commit(table)
         entry = (len(self._versions(table)) + 1, version, dt.datetime.now(dt.timezone.utc))
-        self.spark.createDataFrame([entry], VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.path(table)}/_versions")
+        append_log(self.spark, [entry], VERSIONS_SCHEMA, f"{self.path(table)}/_versions")
         return self.read(table)
 
     def _version_path(self, table: str, version: str) -> str:

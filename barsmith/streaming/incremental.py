@@ -2,9 +2,11 @@
 
 Each micro-batch holds whole deliveries (the source delivers a batch's rows
 together).  The delivery log is read anew for each, so deliveries logged after the
-start are known.  They are applied in delivery order and committed a few at a time,
-so a stopped query resumes at the first delivery that is not in the table.  A
-re-run micro-batch skips what it has committed.  A delivery that is not in the
+start are known.  One pass over the micro-batch finds what each delivery adds, and
+each is then committed on its own, in delivery order.  A stopped query thus resumes
+at the first delivery that is not in the table, and a delivery costs its own rows
+and one commit, however large the table is.  A re-run micro-batch skips what it has
+committed.  A delivery that is not in the
 log, comes in parts or comes after a later one stops the query instead of losing
 rows.
 """
@@ -22,9 +24,6 @@ from barsmith.schemas import RAW_COLUMNS
 from barsmith.sources.store import RawBarStore
 
 
-COMMITTED_TOGETHER = 32
-
-
 class UnknownDelivery(RuntimeError):
     """A delivery arrived that the delivery log does not name."""
 
@@ -38,10 +37,12 @@ class OutOfOrderDelivery(RuntimeError):
 
 
 def maintain_raw(stream: DataFrame, batches: DataFrame | Callable[[], DataFrame], store: RawBarStore,
-                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                 checkpoint: str, available_now: bool = True,
+                 before_commit: Callable[[list[int]], None] | None = None) -> StreamingQuery:
     """Start the query that applies each arriving delivery to ``store``.
 
-    ``batches`` is the delivery log, or a function that reads it.
+    ``batches`` is the delivery log, or a function that reads it.  ``before_commit``
+    is called before each delivery's commit with its sequence number.
     """
     spark = stream.sparkSession
 
@@ -72,11 +73,10 @@ def maintain_raw(stream: DataFrame, batches: DataFrame | Callable[[], DataFrame]
                 F.broadcast(first.toDF("at", "id")), F.struct("ingested_at", "batch_id") > F.struct("at", "id"))
             if loaded and not later.isEmpty():
                 raise OutOfOrderDelivery(f"delivery {pending[0].batch_id} arrived after a later one")
-        for i in range(0, len(pending), COMMITTED_TOGETHER):
-            part = pending[i:i + COMMITTED_TOGETHER]
-            ids = spark.createDataFrame([(d.batch_id, d.seq) for d in part], "batch_id long, _seq long")
-            store.apply(rows.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq"), part,
-                        source=source)
+        if pending:
+            ids = spark.createDataFrame([(d.batch_id, d.seq) for d in pending], "batch_id long, _seq long")
+            store.apply(rows.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq"), pending,
+                        before_commit, source, commit_each=True)
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -113,6 +113,27 @@ def test_restart_after_a_stop_neither_loses_nor_doubles(spark, chunk):
     assert [c["seq"] for c in store.commits()] == [1, 2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("refreshes", [(1,), (1, 3)])
+def test_a_stop_after_any_delivery_resumes_at_the_next(spark, refreshes):
+    raw, batches = _deliveries(spark)
+    batches = batches.withColumn("full_refresh", F.col("batch_id").isin(*refreshes))
+    for done in (0, 3):
+        store = RawBarStore(spark, new_work_root(spark, "test-each"))
+
+        def stop(seqs, done=done):
+            if seqs == [done + 1]:
+                raise Stop()
+
+        with pytest.raises(Stop):
+            replay.replay_deliveries(spark, raw, batches, store, before_commit=stop, commit_each=True)
+        so_far = batches.where(F.col("batch_id") <= done)
+        if done:
+            assert _rows(store.read()) == _rows(replay.replayed_rows(raw, so_far))
+        again = replay.replay_deliveries(spark, raw, batches, store, commit_each=True)
+        assert [r.seq for r in again] == list(range(done + 1, 6))
+        assert _rows(store.read()) == _rows(replay.replayed_rows(raw, batches))
+
+
 def test_ingest_keeps_rows_and_fails_on_missing_columns(spark):
     raw = bars(spark, [("a ", dt.datetime(2024, 1, 1, 21), float("nan"))]).drop("ingested_at")
     out = ingest_bars(raw, ingested_at=STAMP).collect()

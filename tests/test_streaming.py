@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from barsmith.operators import dimension, facts, staging
 from barsmith.plans import replay
 from barsmith.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -73,3 +75,26 @@ def test_streaming_incremental_load_equals_replay(spark):
     again.awaitTermination()
     assert _sorted(store.read(), RAW_COLUMNS) == _sorted(replay.replayed_rows(raw, batches),
                                                          RAW_COLUMNS)
+
+
+def test_a_stopped_load_goes_on_after_the_last_committed_delivery(spark):
+    raw, batches = _deliveries(spark)
+    root = new_work_root(spark, "test-stream-stop")
+    store = RawBarStore(spark, f"{root}/raw")
+    raw.coalesce(1).write.parquet(f"{root}/landing")
+    committed = []
+
+    def run(last):
+        def note(seqs):
+            if seqs[0] > last:
+                raise RuntimeError("stopped by the test")
+            committed.extend(seqs)
+        stream = spark.readStream.schema(RAW_SCHEMA).parquet(f"{root}/landing")
+        incremental.maintain_raw(stream, batches, store, f"{root}/_ck", before_commit=note).awaitTermination()
+
+    for last in (2, 3):
+        with pytest.raises(Exception, match="stopped by the test"):
+            run(last)
+    run(5)
+    assert committed == [1, 2, 3, 4, 5]
+    assert _sorted(store.read(), RAW_COLUMNS) == _sorted(replay.replayed_rows(raw, batches), RAW_COLUMNS)
