@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import correlation, dimension, facts, factors, indicators, loads
 from barsmith.operators import calendar, quality, reports, staging, tracing
-from barsmith.plans import jobs, models, replay
+from barsmith.plans import jobs, models, refresh, replay
 from barsmith.plans.exports import export_csv as write_csv_report
 from barsmith.plans.exports import export_parquet as write_parquet_marts
 from barsmith.session import new_work_root, use_utc
@@ -46,6 +46,9 @@ SELECT (SELECT count(*) FROM price_bars) AS raw_rows, (SELECT count(*) FROM stg)
        (SELECT count(*) FROM dim) AS dim_rows, (SELECT count(*) FROM stg) AS fact_rows
 """
 
+# DuckDB SQL: what the deliveries since the cut change in the fact.
+CHANGED_METRICS_SQL = refresh.CHANGED_METRICS_SQL.replace("{cut}", REBUILD_FROM)
+
 # DuckDB SQL: rows of each exported mart.
 EXPORT_COUNTS_SQL = f"""
 WITH stg AS ({staging.STAGED_PRICES_SQL}), dim AS ({dimension.DIMENSION_SQL}),
@@ -456,6 +459,16 @@ def interrupted_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(finished.select(F.lit("finished").alias("state"), "*")))
 
 
+def refresh_changed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that the deliveries since July 2024 add or change in the stored fact."""
+    root = new_work_root(spark, "refresh")
+    raw, stored = _raw(spark, data_dir), refresh.Models(spark, root)
+    known = F.col("ingested_at") < F.lit(REBUILD_FROM).cast("timestamp")
+    refresh.refresh(stored, raw.where(known), f"{root}/changes/first")
+    changes = refresh.refresh(stored, raw.where(~known), f"{root}/changes/second")
+    return refresh.with_keys(changes, stored, _master(spark, data_dir))
+
+
 def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that a full refresh would add to staging or change, after daily incremental loads."""
     return tracing.staging_drift(staging.stg_prices(replay_batches_incremental(spark, data_dir)),
