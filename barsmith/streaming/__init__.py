@@ -1,7 +1,6 @@
 """Structured Streaming forms of the incremental load, staging and the daily fact.
 
-Each stream writes through ``foreachBatch`` into tables that commit per
-micro-batch (``EpochLog`` or the committed raw store), so a restarted query,
-which re-runs its last uncommitted micro-batch with the same epoch id, neither
-loses nor doubles output.
+Each stream writes through ``foreachBatch`` into tables whose writes can be repeated:
+a restarted query, which runs its last micro-batch again, neither loses nor doubles
+output.
 """

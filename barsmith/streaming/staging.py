@@ -1,78 +1,31 @@
 """Streaming staging: the latest valid bar per (ticker, day), with no lateness cutoff.
 
-The kept version of a key is the maximum of a struct led by ``ingested_at``
-and followed by the staging tie-break columns, so the result does not depend on
-arrival order or on how rows are grouped into micro-batches.  Spark keeps that
-maximum per key in its state store (a streaming aggregation in update mode, no
-watermark: a correction can arrive at any time), and each micro-batch's changed
-keys are committed to an :class:`EpochLog`.  Reading takes the maximum again
-over the log, which is the current state.
+Each micro-batch is merged into the stored table, where the largest version of a key
+wins, whatever arrived first.  Nothing is kept between micro-batches, so no state
+grows with the history, and one that runs twice changes nothing the second time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.functions import ascii_upper, calendar_day, is_valid_close
-from barsmith.schemas import STAGED_COLUMNS
-from barsmith.streaming.sink import EpochLog
-
-_VERSION = ["ingested_at", "date", "close", "volume", "open", "high", "low"]
-
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("trade_date", T.DateType()),
-    T.StructField("_v", T.StructType([
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("date", T.TimestampType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-    ])),
-])
-
-
-def latest_versions(bars: DataFrame) -> DataFrame:
-    """Per (upper-cased ticker, day) of valid bars, the max version struct ``_v``.
-
-    Works on a batch or a streaming DataFrame.
-    """
-    return (bars.where(is_valid_close("close"))
-            .groupBy(ascii_upper("ticker").alias("ticker"), calendar_day("date").alias("trade_date"))
-            .agg(F.max(F.struct(*[F.col(c) for c in _VERSION])).alias("_v")))
-
-
-def staged_from_changes(changes: DataFrame) -> DataFrame:
-    """The staged table from version changes: the largest version per key."""
-    best = changes.groupBy("ticker", "trade_date").agg(F.max("_v").alias("_v"))
-    return best.select("ticker", "trade_date", "_v.open", "_v.high", "_v.low", "_v.close",
-                       F.col("_v.volume").cast("long").alias("volume")).select(*STAGED_COLUMNS)
-
-
-def staging_log(spark: SparkSession, root: str) -> EpochLog:
-    return EpochLog(spark, f"{root}/staging", CHANGE_SCHEMA)
+from barsmith.plans.refresh import Models, merge_bars, newest_versions
 
 
 def maintain_staging(stream: DataFrame, root: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Start the query that keeps the staged table under ``root`` current."""
-    log = staging_log(stream.sparkSession, root)
+    models = Models(stream.sparkSession, root)
 
-    def commit(changes: DataFrame, epoch: int) -> None:
-        if epoch not in log.committed():
-            log.write(changes.select("ticker", "trade_date", "_v"), epoch)
+    def merge(rows: DataFrame, _epoch: int) -> None:
+        merge_bars(models, newest_versions(rows))
 
-    writer = (latest_versions(stream).writeStream.outputMode("update").foreachBatch(commit)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
     """The maintained staged table: equal to batch staging over every arrived row."""
-    return staged_from_changes(staging_log(spark, root).read())
+    return Models(spark, root).staging()

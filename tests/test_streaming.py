@@ -8,6 +8,7 @@ import pytest
 
 from barsmith.operators import dimension, facts, staging
 from barsmith.plans import replay
+from barsmith.plans.refresh import Models
 from barsmith.schemas import RAW_COLUMNS, RAW_SCHEMA
 from barsmith.session import new_work_root
 from barsmith.sources.store import RawBarStore
@@ -49,7 +50,7 @@ def test_streaming_staging_and_fact_equal_batch(spark):
     root = new_work_root(spark, "test-stream")
     query = metrics.maintain_fact(_files(spark, root, parts), root, f"{root}/_ck")
     query.awaitTermination()
-    assert len(stream_staging.staging_log(spark, root).committed()) == 3
+    assert Models(spark, root).bars.writes() == 3
     stg = staging.stg_prices(allrows)
     cols = ["ticker", "trade_date", "close", "volume"]
     assert _sorted(stream_staging.read_staging(spark, root), cols) == _sorted(stg, cols)
