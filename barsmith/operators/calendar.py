@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import safe_ratio
+from barsmith.operators.dimension import DIMENSION_SQL
 from barsmith.operators.staging import STAGED_PRICES_SQL
 
 
@@ -69,6 +70,12 @@ def monthly_bars(stg: DataFrame) -> DataFrame:
     return months.withColumn("monthly_return", safe_ratio(F.col("close"), before) - 1)
 
 
+def sector_months(monthly: DataFrame, dim: DataFrame) -> DataFrame:
+    """Mean monthly return of each sector's tickers, in the months in which one has a return."""
+    return (monthly.where("monthly_return IS NOT NULL").join(dim.select("ticker", "sector"), "ticker")
+            .groupBy("sector", "month").agg(F.avg("monthly_return").alias("sector_return")))
+
+
 # DuckDB SQL over ``price_bars`` and ``market_holidays``: gaps as islands of numbered sessions.
 MISSING_SESSIONS_SQL = f"""
 WITH stg AS MATERIALIZED (SELECT ticker, trade_date FROM ({STAGED_PRICES_SQL}) WHERE ticker IS NOT NULL),
@@ -94,3 +101,10 @@ WITH months AS (
     FROM ({STAGED_PRICES_SQL}) GROUP BY 1, 2)
 SELECT *, close / lag(close) OVER (PARTITION BY ticker ORDER BY month) - 1 AS monthly_return FROM months
 """
+
+# DuckDB SQL over ``price_bars`` and ``security_master``: mean monthly return per sector.
+SECTOR_MONTHS_SQL = f"""
+SELECT sector, month, avg(monthly_return) AS sector_return
+FROM ({MONTHLY_BARS_SQL}) JOIN ({DIMENSION_SQL}) USING (ticker)
+WHERE monthly_return IS NOT NULL GROUP BY sector, month
+"""

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from barsmith.operators.calendar import MONTHLY_BARS_SQL, SECTOR_MONTHS_SQL
 from barsmith.operators.correlation import return_correlation, top_correlated_pairs
 from barsmith.operators.dimension import DIMENSION_SQL
 from barsmith.operators.facts import FACT_SQL
@@ -15,10 +16,10 @@ from barsmith.operators.factors import FACTOR_EXPOSURE_SQL
 from barsmith.operators.quality import DQ_REPORT_SQL
 from barsmith.operators.staging import STAGED_PRICES_SQL
 from barsmith.operators.factors import by_beta, fct_factor_exposure
-from barsmith.operators.quality import DataQualityError, dq_gate, dq_report
+from barsmith.operators.quality import DataQualityError, dq_report
 from barsmith.operators.reports import price_history, top_movers
 from barsmith.plans.exports import export_csv, export_parquet
-from barsmith.plans.models import DIMENSION, EXPOSURE, FACT, STAGING, Models, build_models
+from barsmith.plans.models import DIMENSION, EXPOSURE, FACT, Model, Models, build_models
 from barsmith.plans.replay import REPLAYED_ROWS_SQL, replay_deliveries
 from barsmith.sources.bars import conform_raw, select_bars
 from barsmith.sources.store import Warehouse
@@ -33,8 +34,6 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("exposure_rows", T.LongType()),
 ])
 
-MARTS = ("dim_security", "fct_daily_metrics", "fct_factor_exposure")
-
 
 @dataclass
 class RunSummary:
@@ -45,6 +44,8 @@ class RunSummary:
     gate_passed: bool | None = None
     failed_checks: list[str] = field(default_factory=list)
     exposure_rows: int | None = None
+    table_rows: dict[str, int] = field(default_factory=dict)
+    offending: dict[str, int] = field(default_factory=dict)
 
     def to_frame(self, spark: SparkSession, with_gate: bool = True) -> DataFrame:
         row = (self.raw_rows, self.staged_rows, self.dim_rows, self.fact_rows,
@@ -61,42 +62,49 @@ class GateFailed(DataQualityError):
         self.summary = summary
 
 
-def _model_counts(wh: Warehouse, raw: DataFrame) -> RunSummary:
-    return RunSummary(raw.count(), wh.read(STAGING).count(), wh.read(DIMENSION).count(),
-                      wh.read(FACT).count())
+def _summary(raw: DataFrame, models: Models) -> RunSummary:
+    rows = models.rows
+    return RunSummary(raw.count(), rows["stg_prices"], rows["dim_security"], rows["fct_daily_metrics"],
+                      table_rows=dict(rows))
 
 
 def _model_gate_publish(wh: Warehouse, raw: DataFrame, master: DataFrame,
-                        own_checks: Sequence[Callable[[Models], DataFrame]] = ()) -> RunSummary:
-    models = build_models(wh, raw, master)
-    summary = _model_counts(wh, raw)
-    report = dq_report(models.fact, models.dimension)
+                        own_checks: Sequence[Callable[[Models], DataFrame]] = (),
+                        own_models: Sequence[Model] = ()) -> RunSummary:
+    models = build_models(wh, raw, master, own_models=own_models)
+    summary = _summary(raw, models)
+    results = dq_report(models.fact, models.dimension).collect()
     for check in own_checks:
-        report = report.unionByName(check(models))
-    try:
-        dq_gate(report)
-    except DataQualityError as err:
-        summary.gate_passed = False
-        summary.failed_checks = [name for name, _ in err.failed]
-        raise GateFailed(err.failed, summary) from None
-    summary.gate_passed = True
+        results += check(models).collect()
+    summary.offending = {r["check_name"]: r["offending"] for r in results}
+    failed = [(r["check_name"], r["offending"]) for r in results if not r["passed"]]
+    summary.gate_passed = not failed
+    if failed:
+        summary.failed_checks = [name for name, _ in failed]
+        raise GateFailed(failed, summary)
     exposure = wh.write(EXPOSURE, fct_factor_exposure(models.fact))
-    summary.exposure_rows = exposure.count()
+    summary.exposure_rows = summary.table_rows["fct_factor_exposure"] = exposure.count()
     export_parquet(wh.spark, {"dim_security": models.dimension,
                               "fct_daily_metrics": models.fact,
                               "fct_factor_exposure": exposure}, wh.path("exports"))
     return summary
 
 
-def eod_run(wh: Warehouse, bars: DataFrame, batches: DataFrame, master: DataFrame) -> RunSummary:
+def eod_run(wh: Warehouse, bars: DataFrame, batches: DataFrame, master: DataFrame,
+            own_models: Sequence[Model] = (),
+            own_checks: Sequence[Callable[[Models], DataFrame]] = ()) -> RunSummary:
     """The daily job: incremental load of every pending delivery, models, gate, exposures, export.
 
+    ``own_models`` are built and replaced with the standard tables.  ``own_checks`` take
+    the written models and return one row each of ``check_name``, ``passed`` and
+    ``offending``; the gate heeds them after the standard checks.
+
     Raises :class:`GateFailed` after all checks ran when any fails; staging,
     dimension and fact stay replaced, and neither exposures nor exports are
     written.
     """
     replay_deliveries(wh.spark, bars, batches, wh.raw)
-    return _model_gate_publish(wh, wh.raw.read(), master)
+    return _model_gate_publish(wh, wh.raw.read(), master, own_checks, own_models)
 
 
 def _replace_raw(wh: Warehouse, bars: DataFrame) -> None:
@@ -118,9 +126,7 @@ def selected_run(wh: Warehouse, bars: DataFrame, master: DataFrame,
     """The daily job for chosen tickers and their last ``n_days`` session days only.
 
     The chosen bars replace the raw table, so every series starts inside the
-    selection.  ``own_checks`` take the written models and return one row each
-    of ``check_name``, ``passed`` and ``offending``; the gate heeds them after
-    the standard checks.
+    selection.  ``own_checks`` are those of :func:`eod_run`.
     """
     wh.raw.replace(select_bars(conform_raw(bars), tickers, n_days))
     return _model_gate_publish(wh, wh.raw.read(), master, own_checks)
@@ -130,8 +136,7 @@ def scheduled_elt(wh: Warehouse, bars: DataFrame, master: DataFrame) -> RunSumma
     """Full load of the raw bars and the three models, with no gate, exposures or export."""
     _replace_raw(wh, bars)
     raw = wh.raw.read()
-    build_models(wh, raw, master)
-    return _model_counts(wh, raw)
+    return _summary(raw, build_models(wh, raw, master))
 
 
 @dataclass
@@ -181,6 +186,23 @@ FROM gate
 """
 
 
+# DuckDB SQL over ``price_bars``, ``bar_batches`` and ``security_master``: tables and checks of the
+# daily run with months per ticker and per sector as models of one's own.
+OWN_MODELS_RUN_SQL = f"""
+WITH price_bars AS ({REPLAYED_ROWS_SQL}),
+sectors AS ({SECTOR_MONTHS_SQL}),
+checks AS (SELECT check_name AS name, offending AS n FROM ({DQ_REPORT_SQL})
+           UNION ALL SELECT 'sane_sector_months', count(*) FROM sectors WHERE abs(sector_return) > 0.5)
+SELECT 'check' AS kind, name, n, n = 0 AS passed FROM checks
+UNION ALL SELECT 'table', 'stg_prices', count(*), NULL FROM ({STAGED_PRICES_SQL})
+UNION ALL SELECT 'table', 'dim_security', count(*), NULL FROM ({DIMENSION_SQL})
+UNION ALL SELECT 'table', 'fct_daily_metrics', count(*), NULL FROM ({STAGED_PRICES_SQL})
+UNION ALL SELECT 'table', 'monthly_bars', count(*), NULL FROM ({MONTHLY_BARS_SQL})
+UNION ALL SELECT 'table', 'sector_months', count(*), NULL FROM sectors
+UNION ALL SELECT 'table', 'fct_factor_exposure', count(*), NULL FROM ({FACTOR_EXPOSURE_SQL})
+WHERE (SELECT sum(n) = 0 FROM checks) HAVING (SELECT sum(n) = 0 FROM checks)
+"""
+
 # DuckDB SQL over ``price_bars`` and ``security_master``: the full-refresh run's summary.
 FULL_REFRESH_RUN_SQL = _run_summary_sql(None)
 

@@ -15,6 +15,7 @@ from barsmith.operators import correlation, dimension, facts, factors, indicator
 from barsmith.operators import calendar, quality, reports, staging, tracing
 from barsmith.plans import jobs, models, refresh, replay
 from barsmith.plans.exports import export_csv as write_csv_report
+from barsmith.plans.exports import EXPORTED_SECURITIES_SQL, MARTS, exported_securities, read_export
 from barsmith.plans.exports import export_parquet as write_parquet_marts
 from barsmith.session import new_work_root, use_utc
 from barsmith.sources.bars import conform_raw, ingest_bars as conform_bars, read_table
@@ -49,6 +50,14 @@ SELECT (SELECT count(*) FROM price_bars) AS raw_rows, (SELECT count(*) FROM stg)
 # DuckDB SQL: what the deliveries since the cut change in the fact.
 CHANGED_METRICS_SQL = refresh.CHANGED_METRICS_SQL.replace("{cut}", REBUILD_FROM)
 
+# DuckDB SQL: the exported marts over the bars known at the cut, and over all bars.
+INTERRUPTED_EXPORT_SQL = f"""
+SELECT 'finished' AS state, * FROM ({EXPORTED_SECURITIES_SQL})
+UNION ALL SELECT 'stopped', * FROM (
+    WITH price_bars AS (SELECT * FROM price_bars WHERE ingested_at < TIMESTAMPTZ '{REBUILD_FROM}+00')
+    SELECT * FROM ({EXPORTED_SECURITIES_SQL}))
+"""
+
 # DuckDB SQL: rows of each exported mart.
 EXPORT_COUNTS_SQL = f"""
 WITH stg AS ({staging.STAGED_PRICES_SQL}), dim AS ({dimension.DIMENSION_SQL}),
@@ -459,6 +468,57 @@ def interrupted_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(finished.select(F.lit("finished").alias("state"), "*")))
 
 
+def own_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables and checks of the daily run with months per ticker and sector as models of its own.
+
+    Returns one row per stored table with its rows, and one per check with its offending rows.
+    """
+    # Given in no order: the sectors' months are built from the tickers'.
+    own = [models.Model("sector_months", ("monthly_bars", "dim_security"), calendar.sector_months),
+           models.Model("monthly_bars", ("stg_prices",), calendar.monthly_bars)]
+
+    def sane_sector_months(written: models.Models) -> DataFrame:
+        n = F.count_if(F.abs("sector_return") > quality.MAX_ABS_RETURN)
+        return written.tables["sector_months"].agg(
+            F.lit("sane_sector_months").alias("check_name"), (n == 0).alias("passed"), n.alias("offending"))
+
+    try:
+        summary = jobs.eod_run(_warehouse(spark, "own-models"), _raw(spark, data_dir), _batches(spark, data_dir),
+                               _master(spark, data_dir), own, [sane_sector_months])
+    except jobs.GateFailed as stopped:
+        summary = stopped.summary
+    rows = [("table", name, n, None) for name, n in summary.table_rows.items()]
+    rows += [("check", name, n, n == 0) for name, n in summary.offending.items()]
+    return spark.createDataFrame(rows, "kind string, name string, n long, passed boolean")
+
+
+def interrupted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three exported marts as read after an export that stopped between two of them, and after the next."""
+    wh = _warehouse(spark, "interrupted-export")
+    raw, master, out = _raw(spark, data_dir), _master(spark, data_dir), wh.path("exports")
+
+    def marts(bars: DataFrame) -> dict[str, DataFrame]:
+        built = models.build_models(wh, bars, master)
+        exposure = wh.write(models.EXPOSURE, factors.fct_factor_exposure(built.fact))
+        return dict(zip(MARTS, (built.dimension, built.fact, exposure)))
+
+    def stop(name: str) -> None:
+        if name == MARTS[1]:
+            raise _Stop(f"stopped after {name} was written")
+
+    write_parquet_marts(spark, marts(raw.where(F.col("ingested_at") < F.lit(REBUILD_FROM).cast("timestamp"))), out)
+    latest = marts(raw)
+    try:
+        write_parquet_marts(spark, latest, out, stop)
+    except _Stop:
+        pass
+    stopped = exported_securities(read_export(spark, out))
+    write_parquet_marts(spark, latest, out)
+    finished = exported_securities(read_export(spark, out))
+    return (stopped.select(F.lit("stopped").alias("state"), "*")
+            .unionByName(finished.select(F.lit("finished").alias("state"), "*")))
+
+
 def refresh_changed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the deliveries since July 2024 add or change in the stored fact."""
     root = new_work_root(spark, "refresh")

@@ -334,6 +334,31 @@ def classify_deliveries(rows: DataFrame, log: DataFrame, carry: DataFrame | None
     return classified.withColumn("_appended", keep)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list:
+    """One row for each completed write at ``path``, the current one last."""
+    try:
+        rows = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{path}/_versions").collect()
+    except AnalysisException as error:
+        if is_missing(error):
+            return []
+        raise
+    return sorted(rows, key=lambda r: (r["number"], r["committed_at"]))
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The version that readers of ``path`` are to read; it is an error for none to be complete."""
+    versions = complete_versions(spark, path)
+    if not versions:
+        raise LookupError(f"no complete version in {path}")
+    return versions[-1]["version"]
+
+
+def make_current(spark: SparkSession, path: str, version: str) -> None:
+    """Let readers of ``path`` find ``version`` from now on."""
+    entry = (len(complete_versions(spark, path)) + 1, version, dt.datetime.now(dt.timezone.utc))
+    append_log(spark, [entry], VERSIONS_SCHEMA, f"{path}/_versions")
+
+
 class Warehouse:
     """Layered Parquet tables under one root: ``raw``, ``staging``, ``marts``, ``exports``."""
 
@@ -358,29 +383,15 @@ class Warehouse:
         df.write.parquet(self._version_path(table, version))
         if before_commit is not None:
             before_commit(table)
-        entry = (len(self._versions(table)) + 1, version, dt.datetime.now(dt.timezone.utc))
-        append_log(self.spark, [entry], VERSIONS_SCHEMA, f"{self.path(table)}/_versions")
+        make_current(self.spark, self.path(table), version)
         return self.read(table)
 
     def _version_path(self, table: str, version: str) -> str:
         return f"{self.path(table)}/version={version}"
 
-    def _versions(self, table: str) -> list:
-        """One row for each completed write of ``table``, the current one last."""
-        try:
-            rows = self.spark.read.schema(VERSIONS_SCHEMA).parquet(f"{self.path(table)}/_versions").collect()
-        except AnalysisException as error:
-            if is_missing(error):
-                return []
-            raise
-        return sorted(rows, key=lambda r: (r["number"], r["committed_at"]))
-
     def read(self, table: str) -> DataFrame:
         """The current version of ``table``; it is an error for none to be complete."""
-        versions = self._versions(table)
-        if not versions:
-            raise LookupError(f"no complete version of {table} in {self.root}")
-        return self.spark.read.parquet(self._version_path(table, versions[-1]["version"]))
+        return self.spark.read.parquet(self._version_path(table, current_version(self.spark, self.path(table))))
 
     def exists(self, table: str) -> bool:
-        return bool(self._versions(table))
+        return bool(complete_versions(self.spark, self.path(table)))
