@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import correlation, dimension, facts, factors, indicators, loads
-from barsmith.operators import calendar, quality, reports, staging, tracing
-from barsmith.plans import jobs, models, refresh, replay
+from barsmith.operators import calendar, history, quality, reports, signals, staging, tracing
+from barsmith.plans import jobs, models, refresh, repair, replay
 from barsmith.plans.exports import export_csv as write_csv_report
 from barsmith.plans.exports import EXPORTED_SECURITIES_SQL, MARTS, exported_securities, read_export
 from barsmith.plans.exports import export_parquet as write_parquet_marts
@@ -468,6 +468,26 @@ def interrupted_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(finished.select(F.lit("finished").alias("state"), "*")))
 
 
+def repair_missed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a repair adds to the raw table after all daily loads."""
+    wh, raw = _warehouse(spark, "repair"), _raw(spark, data_dir)
+    replay.replay_deliveries(spark, raw, _batches(spark, data_dir), wh.raw)
+    return repair.repair_missed_bars(wh, raw, _master(spark, data_dir))
+
+
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_versions(_raw(spark, data_dir))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.crossover_backtest(_dim_fct(spark, data_dir)[1])
+
+
+def abnormal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    fct = _warehouse(spark, "abnormal").write(models.FACT, _dim_fct(spark, data_dir)[1])
+    return signals.abnormal_returns(fct)
+
+
 def own_models_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tables and checks of the daily run with months per ticker and sector as models of its own.
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -191,6 +191,17 @@ class RawBarStore:
         return self.apply(batch, [Delivery(self._next_seq(seq), batch_id, replaces)],
                           before_commit)[0]
 
+    def add(self, rows: DataFrame) -> None:
+        """Append ``rows`` as they are, at or below the marks too."""
+        attempt = uuid.uuid4().hex
+        written = Observation()
+        marks = self.marks()
+        (rows.select(*RAW_COLUMNS).observe(written, F.count(F.lit(1)).alias("n"))
+         .write.parquet(f"{self.segments_path}/attempt={attempt}"))
+        advance_marks(marks, rows).write.parquet(f"{self.marks_path}/attempt={attempt}")
+        seq, n = self._next_seq(None), written.get["n"]
+        self._commit([Delivery(seq, None, marks is None)], {seq: (n, n)}, attempt, attempt, None, [])
+
     def _next_seq(self, seq: int | None) -> int:
         if seq is not None:
             return int(seq)

@@ -9,6 +9,7 @@ import pytest
 from barsmith import queries as q
 from barsmith.operators.calendar import missing_sessions
 from barsmith.plans import jobs, models
+from barsmith.plans.exports import read_export
 from barsmith.session import new_work_root
 from barsmith.sources.store import Warehouse
 from helpers import bars, day
@@ -36,7 +37,7 @@ def test_clean_selection_passes_the_gate_and_is_published(spark):
     wh = Warehouse(spark, new_work_root(spark, "test"))
     summary = jobs.selected_run(wh, raw, spark.createDataFrame([], MASTER), ["AA1"], 4)
     assert (summary.raw_rows, summary.gate_passed, summary.exposure_rows) == (4, True, 1)
-    assert spark.read.parquet(wh.path("exports") + "/fct_daily_metrics").count() == 4
+    assert read_export(spark, wh.path("exports"))["fct_daily_metrics"].count() == 4
 
 
 def test_own_check_stops_the_run_before_exposures(spark):
