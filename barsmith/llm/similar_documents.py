@@ -37,7 +37,17 @@ from barsmith.llm.words import chunks, find_words, mixed, shingle_hashes
 SHINGLE_WORDS = 5
 PARITY_BITS = 1024
 KNOWN_FREQUENT = 400_000
-COUNTED_TOGETHER = 8 << 20
+COUNTED_TOGETHER = 1 << 20
+# What a task works on at once, so that many Python workers fit beside an executor's heap.
+PART_CHARS = 1 << 19
+PART_TEXTS = 512
+
+
+def parts(texts: list[str | None]) -> Iterator[slice]:
+    """Slices of consecutive texts, bounded in characters and in number; a longer text is one slice."""
+    for part in chunks(texts, PART_CHARS):
+        for begin in range(part.start, part.stop, PART_TEXTS):
+            yield slice(begin, min(begin + PART_TEXTS, part.stop))
 
 
 def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +71,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         held: list[np.ndarray] = []
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in chunks(texts):
+            for part in parts(texts):
                 held.append(shingle_sets(texts[part])[0])
                 if sum(map(len, held)) > COUNTED_TOGETHER:
                     yield repeated(held)
@@ -105,7 +115,7 @@ def _describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         known, rank = shared.value
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in chunks(texts):
+            for part in parts(texts):
                 shingle, n = shingle_sets(texts[part])
                 text = np.repeat(np.arange(len(n)), n)
                 place = np.full(len(shingle), -1)
@@ -154,7 +164,7 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
-            for part in chunks(texts):
+            for part in parts(texts):
                 shingle, n = shingle_sets(texts[part])
                 own = np.split(shingle, np.cumsum(n)[:-1])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].array,
