@@ -31,6 +31,7 @@ SWAP_PENALTY = 10.0
 RIDGE = 1e-4
 STEPS = 600
 SLOTS = 1 << 20
+PART_CHARS = 1 << 19
 
 # Names of groups, of which none says anything about the tone of a text, and
 # neutral nouns that may stand in their place.
@@ -62,7 +63,7 @@ class Model:
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """One score from 0 to 1 per text; a text without known features has the intercept's."""
         total = np.full(len(texts), self.intercept)
-        for part in chunks(texts):
+        for part in chunks(texts, PART_CHARS):
             text, feature = _features(texts[part], self.slot)
             at = np.minimum(np.searchsorted(self.feature, feature), max(len(self.feature) - 1, 0))
             known = self.feature[at] == feature if len(self.feature) else np.zeros(0, bool)
@@ -113,25 +114,25 @@ def _telling(texts: list[str], toxic: np.ndarray) -> np.ndarray:
         return np.where(rate > share, found, 0)
 
     counts = np.zeros((2, SLOTS))
-    for part in chunks(texts):
+    for part in chunks(texts, PART_CHARS):
         text, feature = _features(texts[part])
         pairs = np.unique(text * SLOTS + _slot(feature))
         for row, flag in enumerate((toxic[part][pairs // SLOTS], np.ones(len(pairs)))):
             counts[row] += np.bincount(pairs % SLOTS, weights=flag, minlength=SLOTS)
     seen = max(int((counts[1] > 0).sum()), 2)
     promising = counts[0] >= 3
-    keys, flags = [], []
-    for part in chunks(texts):
+    # Counts of each feature so far; merged with each part's, so that memory holds features and not texts.
+    unique, in_all, in_toxic = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for part in chunks(texts, PART_CHARS):
         text, feature = _features(texts[part], promising)
         order = np.lexsort((feature, text))
         text, feature = text[order], feature[order]
         first = np.ones(len(text), bool)
         first[1:] = (np.diff(text) != 0) | (feature[1:] != feature[:-1])
-        keys.append(feature[first])
-        flags.append(toxic[part][text[first]])
-    unique, back = np.unique(np.concatenate(keys), return_inverse=True)
-    in_all = np.bincount(back, minlength=len(unique))
-    in_toxic = np.bincount(back, weights=np.concatenate(flags), minlength=len(unique))
+        flag = toxic[part][text[first]]
+        unique, back = np.unique(np.concatenate([unique, feature[first]]), return_inverse=True)
+        in_all = np.bincount(back, np.concatenate([in_all, np.ones(len(flag))]), len(unique))
+        in_toxic = np.bincount(back, np.concatenate([in_toxic, flag]), len(unique))
     return unique[(in_toxic >= 3) & (ratio(in_toxic, in_all) > 2 * np.log(seen))]
 
 
@@ -156,7 +157,7 @@ def _rows(texts: list[str], feature: np.ndarray) -> tuple[np.ndarray, np.ndarray
     slots = np.zeros(SLOTS, bool)
     slots[_slot(feature)] = True
     rows, columns = [], []
-    for part in chunks(texts):
+    for part in chunks(texts, PART_CHARS):
         text, found = _features(texts[part], slots)
         at = np.minimum(np.searchsorted(feature, found), len(feature) - 1)
         pairs = np.unique((text * len(feature) + at)[feature[at] == found])
