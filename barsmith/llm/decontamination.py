@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from barsmith.llm.words import _IS_SPACE, _LOWER, chunks
 EDIT_SHARE = 0.1
 RUN = 8
 BLOCK_BYTES = 8 << 20
+# Characters of the texts that a task searches at once.
+PART_CHARS = 1 << 19
 SLOT_BITS = 22
 ALIGNED_TOGETHER = 256
 MATCH_SCHEMA = "item_id long, edits int, begin_char long, end_char long"
@@ -202,16 +205,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id")
     for items in item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast((items.item_id, items.texts))
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own = Items(*shared.value)
             for batch in batches:
-                texts = batch["text"].tolist()
-                for part in chunks(texts):
+                texts = batch["text"].to_pylist()
+                for part in chunks(texts, PART_CHARS):
                     found = own.find(texts[part])
-                    found.insert(0, id_col, batch[id_col].iloc[part].iloc[found.pop("text")].array)
-                    yield found
+                    ids = batch[id_col].take(pa.array(found.pop("text").to_numpy(np.int64) + part.start))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, *(pa.array(found[c].tolist(), pa.int32() if c == "edits" else pa.int64()) for c in found)],
+                        [id_col, *found])
 
-        out = out.unionByName(docs.select(id_col, "text").mapInPandas(search, out.schema))
+        out = out.unionByName(docs.select(id_col, "text").mapInArrow(search, out.schema))
     return out
 
 
@@ -220,16 +225,16 @@ def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for items in item_blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast((items.item_id, items.texts))
 
-        def clean(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own = Items(*shared.value)
             for batch in batches:
-                texts = batch["text"].tolist()
+                texts = batch["text"].to_pylist()
                 kept = np.ones(len(texts), bool)
-                for part in chunks(texts):
+                for part in chunks(texts, PART_CHARS):
                     kept[own.find(texts[part])["text"].to_numpy(int) + part.start] = False
-                yield batch[kept]
+                yield batch.filter(pa.array(kept))
 
-        docs = docs.mapInPandas(clean, docs.schema)
+        docs = docs.mapInArrow(clean, docs.schema)
     return docs
 
 

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.llm.storage import read_table
@@ -196,13 +196,14 @@ def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Replace ``html_col`` by ``text`` and ``n_chars`` (code points of the text)."""
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = [main_text(page) for page in batch[html_col]]
-            yield batch[kept].assign(text=text, n_chars=[len(t) for t in text])
+            text = [main_text(page) for page in batch[html_col].to_pylist()]
+            yield (batch.select(kept).append_column("text", pa.array(text, pa.string()))
+                   .append_column("n_chars", pa.array([len(t) for t in text], pa.int64())))
 
     schema = pages.select(kept).schema.add("text", "string").add("n_chars", "long")
-    return pages.select(*kept, html_col).mapInPandas(apply, schema)
+    return pages.select(*kept, html_col).mapInArrow(apply, schema)
 
 
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:

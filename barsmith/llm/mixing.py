@@ -108,30 +108,31 @@ def cycled_weights(sources: list) -> dict:
     return {s: CYCLED_WEIGHTS[i % len(CYCLED_WEIGHTS)] for i, s in enumerate(ordered)}
 
 
-def mix(docs: DataFrame, id_col: str, size_col: str, sources_col: str,
-        weights=cycled_weights, budget_share: Fraction = BUDGET_SHARE,
-        max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
-    """Add how often the mix takes each document (``passes``) and its sources' quota.
+def _keyed(docs: DataFrame, id_col: str, sources_col: str, seed: int) -> DataFrame:
+    """Add each document's membership pattern, its place in the seeded order and that order's slot."""
+    none = F.array(F.lit(None).cast("string"))
+    members = F.array_sort(F.array_distinct(F.coalesce(F.col(sources_col), none)))
+    members = F.when(F.size(members) == 0, none).otherwise(members)
+    order = F.xxhash64(F.col(id_col), F.lit(seed))
+    return docs.withColumns({"_members": members,
+                             "_pattern": F.to_json(F.struct(members.alias("m")), {"ignoreNullFields": "false"}),
+                             "_slot": F.pmod(order, F.lit(SLOTS)).cast("int"),
+                             "_order": order})
 
-    ``docs`` has an id, a size in words and an array of source names, in which
-    null is a source too; a null or empty array counts as ``[null]``.  Adds
-    ``source_size`` and ``target`` (both summed over the document's sources) and
-    ``passes``, 0 to ``max_passes``.  Documents of size 0 have 0 passes.  Rows that
-    repeat an id are separate documents which are taken or left together.
-    ``weights`` maps the list of sources to a dict of weights.
+
+def shares(docs: DataFrame, id_col: str, size_col: str, sources_col: str,
+           weights=cycled_weights, budget_share: Fraction = BUDGET_SHARE,
+           max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
+    """What the mix takes of each membership pattern, one row per pattern.
+
+    ``_full`` passes over all its documents, and one more over those before slot
+    ``_edge`` of the seeded order and over those in it up to ``_last``.
     """
     spark = docs.sparkSession
-    members = F.array_sort(F.array_distinct(F.coalesce(F.col(sources_col),
-                                                       F.array(F.lit(None).cast("string")))))
-    members = F.when(F.size(members) == 0, F.array(F.lit(None).cast("string"))).otherwise(members)
-    order = F.xxhash64(F.col(id_col), F.lit(seed))
-    keyed = docs.withColumns({"_pattern": F.to_json(F.struct(members.alias("m")),
-                                                    {"ignoreNullFields": "false"}),
-                              "_slot": F.pmod(order, F.lit(SLOTS)).cast("int"),
-                              "_order": order})
+    keyed = _keyed(docs, id_col, sources_col, seed)
     # A bounded number of slots per pattern, whatever the number of documents.
     slots = stored(keyed.groupBy("_pattern", "_slot").agg(
-        F.sum(size_col).cast("long").alias("words"), F.first(members).alias("members")), "mix-slots")
+        F.sum(size_col).cast("long").alias("words"), F.first("_members").alias("members")), "mix-slots")
     patterns = (slots.groupBy("_pattern").agg(F.sum("words").alias("words"),
                                               F.first("members").alias("members"))
                 .limit(MAX_PATTERNS + 1).collect())
@@ -157,24 +158,46 @@ def mix(docs: DataFrame, id_col: str, size_col: str, sources_col: str,
             .withColumn("_before", F.sum("words").over(upto) - F.col("words"))
             .where((F.col("_before") <= F.col("_rest"))
                    & (F.col("_rest") < F.col("_before") + F.col("words")))
-            .select("_pattern", F.col("_slot").alias("_edge"), "_before"))
-    plan = plan.join(edge, "_pattern", "left")
+            .select("_pattern", F.col("_slot").alias("_edge"), "_before", "_rest"))
+    edge = stored(edge, "mix-edges")
+    # Only the documents of the edge slots are put in order, 1 in 65,536; those taken come first.
+    within = Window.partitionBy("_pattern").orderBy("_order")
+    last = (keyed.withColumnRenamed("_slot", "_edge").join(F.broadcast(edge), ["_pattern", "_edge"])
+            .groupBy("_pattern", "_before", "_rest", "_order").agg(F.sum(size_col).alias("words"))
+            .withColumn("_upto", F.col("_before") + F.sum("words").over(within))
+            .where(F.col("_upto") - F.col("words") / 2 <= F.col("_rest"))
+            .groupBy("_pattern").agg(F.max("_order").alias("_last")))
+    return stored(plan.drop("_rest").join(edge.select("_pattern", "_edge"), "_pattern", "left")
+                  .join(last, "_pattern", "left"), "mix-shares")
+
+
+def placed(docs: DataFrame, taken: DataFrame, id_col: str, sources_col: str, has_words: Column,
+           seed: int = 17) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``passes`` by the ``shares`` of the documents' patterns."""
+    more = ((F.col("_slot") < F.col("_edge"))
+            | (F.col("_slot") == F.col("_edge")) & (F.col("_order") <= F.col("_last")))
+    passes = F.col("_full") + F.coalesce(more, F.lit(False)).cast("int")
     # One row per pattern.
-    placed = keyed.join(F.broadcast(plan), "_pattern")
-    at_edge = F.col("_slot") == F.col("_edge")
-    # Only the documents of the edge slots are put in order, 1 in 65,536.
-    within = Window.partitionBy("_pattern").orderBy("_order", id_col)
-    edge_docs = (placed.where(at_edge & (F.col(size_col) > 0))
-                 .select("_pattern", id_col, size_col, "_order", "_before", "_rest")
-                 .withColumn("_upto", F.col("_before") + F.sum(size_col).over(within))
-                 .where(F.col("_upto") - F.col(size_col) / 2 <= F.col("_rest"))
-                 .select("_pattern", F.col(id_col).alias("_taken_id")).distinct())
-    last = F.when(F.col("_slot") < F.col("_edge"), 1).when(F.col("_taken_id").isNotNull(), 1)
-    return (placed.join(edge_docs, (placed["_pattern"] == edge_docs["_pattern"])
-                        & placed[id_col].eqNullSafe(edge_docs["_taken_id"]) & at_edge, "left")
-            .withColumn("passes", F.when(F.col(size_col) > 0,
-                                         F.col("_full") + F.coalesce(last, F.lit(0))).otherwise(0))
-            .select(*[F.col(c) for c in docs.columns], "source_size", "target", "passes"))
+    return (_keyed(docs, id_col, sources_col, seed).join(F.broadcast(taken), "_pattern")
+            .select(*docs.columns, "source_size", "target",
+                    F.when(has_words, passes).otherwise(0).alias("passes")))
+
+
+def mix(docs: DataFrame, id_col: str, size_col: str, sources_col: str,
+        weights=cycled_weights, budget_share: Fraction = BUDGET_SHARE,
+        max_passes: int = MAX_PASSES, seed: int = 17) -> DataFrame:
+    """Add how often the mix takes each document (``passes``) and its sources' quota.
+
+    ``docs`` has an id, a size in words and an array of source names, in which
+    null is a source too; a null or empty array counts as ``[null]``.  Adds
+    ``source_size`` and ``target`` (both summed over the document's sources) and
+    ``passes``, 0 to ``max_passes``.  Documents of size 0 have 0 passes.  Rows that
+    repeat an id are separate documents; those of equal sources are taken or left
+    together, and so are rows without an id.  ``weights`` maps the list of sources
+    to a dict of weights.
+    """
+    taken = shares(docs, id_col, size_col, sources_col, weights, budget_share, max_passes, seed)
+    return placed(docs, taken, id_col, sources_col, F.col(size_col) > 0, seed)
 
 
 def word_count(text: Column) -> Column:
@@ -182,11 +205,26 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _sizes(documents: DataFrame) -> DataFrame:
+    return stored(documents.select("doc_id", F.array("source").alias("sources"),
+                                   word_count(F.col("text")).alias("size")), "document-sizes")
+
+
 def mixed_sizes(documents: DataFrame) -> DataFrame:
     """Ids, sizes and the mix's passes of a documents table, without its texts."""
-    sized = stored(documents.select("doc_id", F.array("source").alias("sources"),
-                                    word_count(F.col("text")).alias("size")), "document-sizes")
-    return mix(sized, "doc_id", "size", "sources")
+    return mix(_sizes(documents), "doc_id", "size", "sources")
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """Every row of a documents table as often as the mix takes it.
+
+    Rows stay where they are: each looks up what the mix takes of its source.
+    """
+    taken = shares(_sizes(documents), "doc_id", "size", "sources")
+    whole = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", F.array("source").alias("sources"))
+    return (placed(whole, taken, "doc_id", "sources", F.coalesce(F.col("row.text").rlike(WORD), F.lit(False)))
+            .where("passes > 0").select("row", F.explode(F.sequence(F.lit(1), "passes")))
+            .select("row.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

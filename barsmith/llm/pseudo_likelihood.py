@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,10 +261,10 @@ def score(docs: DataFrame, vocabulary: Vocabulary, network: Network, id_col: str
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.parameters))
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, own = shared.value[0], Network(*shared.value)
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch["text"].to_pylist()
             for part in chunks(texts, CHUNK_CHARS):
                 tokens, first = words.tokens(texts[part])
                 found = np.zeros(len(tokens))
@@ -273,13 +274,14 @@ def score(docs: DataFrame, vocabulary: Vocabulary, network: Network, id_col: str
                 total = np.concatenate([[0], np.cumsum(np.where(tokens > 0, found, 0))])
                 n = np.diff(first) - WINDOW
                 sums = total[first[1:]] - total[first[:-1]]
-                yield pd.DataFrame({id_col: batch[id_col].iloc[part].array, "n_words": n,
-                                    "log_likelihood": sums,
-                                    "mean_log_likelihood": pd.Series(sums / np.maximum(n, 1)).where(n > 0)})
+                yield pa.RecordBatch.from_pydict({
+                    id_col: batch[id_col].slice(part.start, len(n)), "n_words": pa.array(n, pa.int64()),
+                    "log_likelihood": pa.array(sums, pa.float64()),
+                    "mean_log_likelihood": pa.array(sums / np.maximum(n, 1), pa.float64(), mask=n == 0)})
 
     schema = docs.select(id_col).schema.add("n_words", "long").add("log_likelihood", "double").add(
         "mean_log_likelihood", "double")
-    return docs.select(id_col, "text").mapInPandas(apply, schema)
+    return docs.select(id_col, "text").mapInArrow(apply, schema)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,10 +112,10 @@ def _describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch["text"].to_pylist()
             for part in parts(texts):
                 shingle, n = shingle_sets(texts[part])
                 text = np.repeat(np.arange(len(n)), n)
@@ -129,12 +130,13 @@ def _describe(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 bits = np.bincount(text * PARITY_BITS + (shingle % np.uint64(PARITY_BITS)).astype(np.int64),
                                    minlength=len(n) * PARITY_BITS) & 1
                 packed = np.packbits(bits.astype(np.uint8).reshape(-1, PARITY_BITS), axis=1)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].array, "n": n, "key": _set_keys(shingle, n),
-                    "rare": [ordered[a:a + r] for a, r in zip(upto, rare)],
-                    "parity": [row.tobytes() for row in packed]})
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"].slice(part.start, len(n)),
+                    "n": pa.array(n, pa.int64()), "key": pa.array(_set_keys(shingle, n)),
+                    "rare": pa.array([ordered[a:a + r] for a, r in zip(upto, rare)], pa.list_(pa.int64())),
+                    "parity": pa.array([row.tobytes() for row in packed], pa.binary())})
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         describe, "doc_id long, n long, key long, rare array<long>, parity binary")
 
 

@@ -29,9 +29,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from barsmith.llm.storage import read_table
@@ -39,7 +42,10 @@ from barsmith.llm.words import RangeHash, chunks, find_words
 from barsmith.session import new_work_root
 
 END_ID = 2
+NO_ID = -1 << 63
 SHARD_IDS = 1 << 21
+# Characters of the texts that a task encodes at once.
+PART_CHARS = 1 << 19
 MIN_PAIR_COUNT = 24
 MIN_SHRINK = 0.04
 SYMBOLS = 1 << 16
@@ -254,8 +260,9 @@ def write_store(docs: DataFrame, path: str, tokenizer_path: str) -> None:
     """
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+    schema = to_arrow_schema(StructType.fromDDL(SHARD_SCHEMA))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(tokenizer_path)
         part = TaskContext.get().partitionId()
         end = encoder.size
@@ -264,7 +271,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         counts: list[np.ndarray] = []
         piece = before = n_ids = 0
 
-        def shard() -> pd.DataFrame:
+        def shard() -> pa.RecordBatch:
             count = np.concatenate(counts) + 1
             symbols = np.full(count.sum(), end, np.uint32)
             inside = np.ones(len(symbols), bool)
@@ -275,17 +282,16 @@ def write_store(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             for left, right in rules.tolist():
                 lengths.append(lengths[left] + lengths[right])
             first = np.concatenate([[0], np.flatnonzero(symbols == end)[:-1] + 1])
-            return pd.DataFrame([(
-                part, piece, before, n_ids, end, np.concatenate(doc_ids).tobytes(),
-                first.astype(np.uint32).tobytes(), symbols.tobytes(), rules.tobytes(),
-                np.array(lengths[end + 1:], np.uint32).tobytes())],
-                columns=[c.split()[0] for c in SHARD_SCHEMA.split(", ")])
+            row = (part, piece, before, n_ids, end, np.concatenate(doc_ids).tobytes(),
+                   first.astype(np.uint32).tobytes(), symbols.tobytes(), rules.tobytes(),
+                   np.array(lengths[end + 1:], np.uint32).tobytes())
+            return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            texts = batch["text"].tolist()
-            # Arrow has no null in an int64 of pandas; the smallest value stands for it.
-            ids_of = batch["doc_id"].astype("Int64").fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
-            for part_of in chunks(texts):
+            texts = batch["text"].to_pylist()
+            # The smallest value stands for null.
+            ids_of = batch["doc_id"].fill_null(NO_ID).to_numpy(zero_copy_only=False)
+            for part_of in chunks(texts, PART_CHARS):
                 ids, count = encoder.encode(texts[part_of])
                 doc_ids.append(ids_of[part_of])
                 held.append(ids)
@@ -298,7 +304,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_path: str) -> None:
         if n_ids:
             yield shard()
 
-    ordered.mapInPandas(pack, SHARD_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(pack, SHARD_SCHEMA).write.parquet(path)
 
 
 def read_digests(spark: SparkSession, path: str) -> DataFrame:
@@ -322,7 +328,7 @@ def read_digests(spark: SparkSession, path: str) -> DataFrame:
                 crc = [zlib.crc32(view[4 * a:4 * (a + b)]) for a, b in zip(start.tolist(), n.tolist())]
                 doc_id = pd.Series(np.frombuffer(row.doc_id, np.int64)).astype("Int64")
                 yield pd.DataFrame({
-                    "doc_id": doc_id.mask(doc_id == np.iinfo(np.int64).min),
+                    "doc_id": doc_id.mask(doc_id == NO_ID),
                     "start": start + row.ids_before + row.part_start,
                     "n_tokens": n, "ids_crc32": np.array(crc, np.int64)})
 

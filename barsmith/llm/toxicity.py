@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,13 +230,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         (model.feature, model.weight, model.intercept))
     columns = [c for c in docs.columns if c != "score"]
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*broadcast.value)
         for batch in batches:
-            yield batch.assign(score=own.scores(batch["text"].tolist()))
+            yield batch.append_column("score", pa.array(own.scores(batch["text"].to_pylist())))
 
     schema = docs.select(columns).schema.add("score", "double")
-    return docs.select(columns).mapInPandas(apply, schema)
+    return docs.select(columns).mapInArrow(apply, schema)
 
 
 def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
@@ -243,12 +244,12 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
     broadcast = docs.sparkSession.sparkContext.broadcast(
         (model.feature, model.weight, model.intercept))
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*broadcast.value)
         for batch in batches:
-            yield batch[own.scores(batch["text"].tolist()) < THRESHOLD]
+            yield batch.filter(pa.array(own.scores(batch["text"].to_pylist()) < THRESHOLD))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

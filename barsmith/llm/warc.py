@@ -16,10 +16,13 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barsmith.llm.storage import read_table, stored
 from barsmith.session import new_work_root
@@ -99,8 +102,12 @@ def record_text(written_at: str) -> Column:
         F.lit(end), block)
 
 
-def write_archives(records: DataFrame, path: str, written_at: str = "1970-01-01T00:00:00Z") -> None:
-    """Write resolved records as gzipped WARC files in the new folder ``path``."""
+def write_archives(records: DataFrame, path: str, written_at: str | None = None) -> None:
+    """Write resolved records as gzipped WARC files in the new folder ``path``.
+
+    Every record is dated ``written_at``, by default the time of this call.
+    """
+    written_at = written_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (records.select(record_text(written_at).alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
@@ -138,11 +145,11 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for
     revisits, whose ``payload`` is null.
     """
-    columns = [f.split()[0] for f in RECORD_SCHEMA.split(", ")]
+    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
+            for content in batch["content"].to_pylist():
                 rows, held = [], 0
                 with gzip.open(io.BytesIO(content)) as stream:
                     for row in _records(stream):
@@ -151,20 +158,22 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                         rows.append(row)
                         held += 200 + len(row[-1] or b"")
                         if held > 1 << 24:
-                            yield _frame(rows, columns)
+                            yield _batch(rows, schema)
                             rows, held = [], 0
-                yield _frame(rows, columns)
+                yield _batch(rows, schema)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInPandas(parse, RECORD_SCHEMA)
+    return files.mapInArrow(parse, RECORD_SCHEMA)
 
 
-def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], field.type)
+                                       for i, field in enumerate(schema)], schema=schema)
 
 
 def deduplicated_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all ``pages`` and report each record as read back from the archives."""
     path = f"{new_work_root(spark, 'warc')}/archives"
     write_archives(resolve_revisits(read_table(spark, data_dir, "pages")), path)
-    return read_archives(spark, path, with_payload=False).drop("payload")
+    return read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
