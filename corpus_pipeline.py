@@ -16,7 +16,6 @@ that compare documents by id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.llm import decontamination, mixing, similar_documents, token_store, toxicity
 from barsmith.llm.storage import read_table, stored
@@ -41,12 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    taken = mixing.mixed_sizes(docs).where("passes > 0").select("doc_id", "passes").distinct()
-    # Null ids are equal here; an id belongs to one document.
-    same = docs["doc_id"].eqNullSafe(taken["doc_id"])
-    return (docs.join(taken, same).select(*[docs[c] for c in docs.columns],
-                                          F.explode(F.sequence(F.lit(1), "passes")).alias("_pass"))
-            .drop("_pass"))
+    return mixing.mixed_documents(docs)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
