@@ -9,7 +9,11 @@ widened to the article or main element around it.  A page without such an elemen
 gives the section that holds all of these blocks and the headline before them; of
 the page's body, only the headline is added.
 Every block of that section belongs to the article, short ones too, except those
-in parts that are marked as menus, adverts, comments and the like.
+in menus and in parts whose names speak of adverts, comments and the like.
+
+A name is weak evidence: themes also call a whole page "no-sidebar", and some pages
+are one form.  So the path scores come first, and a part that holds most of the
+high-scoring text and the headline belongs to the article, whatever its name.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.llm.storage import read_table
 
 HELD_SHARE = 0.8
+# A named part with this share of the high-scoring text is no side matter.
+WRAPPING_SHARE = 0.5
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
 # Elements by their role, after the HTML standard.
@@ -34,9 +40,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var".split())
 SECTIONS = frozenset("html body main article section div td center".split())
-NOT_ARTICLE = frozenset("nav footer aside form menu dialog button select head".split())
+NOT_ARTICLE = frozenset("nav footer aside menu dialog button select head".split())
 NOT_ARTICLE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert "
                               "menu form".split())
+# Words of a class or id that name the head of an article, not that of a page.
+ARTICLE_HEAD_NAMES = frozenset("post entry article story content".split())
 # Words of a class or id that mark a part outside the article.
 NOT_ARTICLE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner sponsor sponsored promo cookie cookies consent gdpr "
@@ -50,40 +58,49 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<({'|'.join(RAW)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
-_MARKS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
+    """``outside``: surely no part of the article; ``named``: called something else by its marks."""
+
     tag: str
     parent: Element | None
     outside: bool = False
+    named: bool = False
     path: str = field(init=False)
     weight: float = 0.0
 
     def __post_init__(self) -> None:
         self.path = f"{self.parent.path}/{self.tag}" if self.parent else self.tag
 
+    def upwards(self) -> Iterator[Element]:
+        """The element and all around it."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.parent
+
 
-def _is_outside(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in NOT_ARTICLE:
-        return True
-    if tag == "header":
-        # The head of an article names it, the head of a page does not.
-        return "/article" not in parent.path and "/main" not in parent.path
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    for name, value in _MARKS.findall(attributes):
-        words = re.split(r"[^a-z0-9]+", value.lower())
-        if not (NOT_ARTICLE_ROLES if name.lower() == "role" else NOT_ARTICLE_NAMES).isdisjoint(words):
-            return True
-    return False
+def _marks(tag: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element is surely outside the article, and whether its names say so."""
+    values = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
+    hidden = ("hidden" in values or values.get("aria-hidden") == "true"
+              or "display:none" in values.get("style", "").replace(" ", ""))
+    if tag in NOT_ARTICLE or hidden and tag not in ("html", "body"):
+        return True, False
+    if tag in ("html", "body", "article", "main"):
+        return False, False
+    words = set(re.split(r"[^a-z0-9]+", f"{values.get('class', '')} {values.get('id', '')}"))
+    found = words & NOT_ARTICLE_NAMES | {tag} & {"header", "form"}
+    # The head of an article names it, the head of a page does not.
+    if found == {"header"} and (words & ARTICLE_HEAD_NAMES or "/article" in parent.path or "/main" in parent.path):
+        found = set()
+    return False, bool(found) or not NOT_ARTICLE_ROLES.isdisjoint(values.get("role", "").split())
 
 
 def text_blocks(page: str) -> list[tuple[Element, str]]:
@@ -110,17 +127,17 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
     for found in _TOKEN.finditer(page):
         held.append(page[done:found.start()])
         done = found.end()
-        tag = (found[3] or "").lower()
+        tag, is_inline = (found[3] or "").lower(), False
         if tag == "br":
             held.append(" ")
         if not tag or tag in VOID or tag == "html" or tag in INLINE and not (
-                open_now.outside is False and found[4] and _is_outside(tag, found[4], open_now)):
+                found[4] and not open_now.outside and any(_marks(tag, found[4], open_now))):
             if tag == "hr":
                 flush()
             continue
         if tag in INLINE:
             # Marked as no part of the text; its end tag is met as that of a block.
-            tag = f"inline-{tag}"
+            tag, is_inline = f"inline-{tag}", True
         flush()
         if found[2]:
             close((tag,))
@@ -129,7 +146,8 @@ def text_blocks(page: str) -> list[tuple[Element, str]]:
         if tag in CLOSES:
             close(CLOSES[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         if not found[4].endswith("/"):
-            open_now = Element(tag, open_now, open_now.outside or _is_outside(tag, found[4], open_now))
+            outside, named = _marks(tag, found[4], open_now)
+            open_now = Element(tag, open_now, open_now.outside or outside or is_inline, named)
     held.append(page[done:])
     flush()
     return blocks
@@ -148,21 +166,46 @@ def path_scores(blocks: list[tuple[Element, str]]) -> np.ndarray:
     return smooth(length[path]) * smooth(stops[path])
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page, one line per block; empty for a page without text."""
-    blocks = text_blocks(page or "")
-    if not blocks:
-        return ""
+def _weigh(blocks: list[tuple[Element, str]]) -> float:
+    """Give every element the length of the high-scoring text in it; the length of all."""
     scores = path_scores(blocks)
-    chosen = scores >= min(scores.mean(), scores.max())
+    for element, _ in blocks:
+        for at in element.upwards():
+            at.weight = 0.0
     total = 0.0
-    for (element, text), inside in zip(blocks, chosen):
-        if inside:
+    for (element, text), high in zip(blocks, scores >= min(scores.mean(), scores.max())):
+        if high:
             total += len(text)
-            at: Element | None = element
-            while at:
+            for at in element.upwards():
                 at.weight += len(text)
-                at = at.parent
+    return total
+
+
+def _article_blocks(blocks: list[tuple[Element, str]]) -> list[tuple[Element, str]]:
+    """Blocks outside all named parts but those that the article itself lies in."""
+    if not any(at.named for element, _ in blocks for at in element.upwards()):
+        return blocks
+    total = _weigh(blocks)
+    # Comments can be longer than what they are about, but do not hold its headline.
+    for heads in (("h1", "main"), ("article",), ("html",)):
+        start = [element for element, _ in blocks if any(at.tag in heads for at in element.upwards())]
+        if start:
+            break
+    if heads == ("article",):
+        start = start[:1]
+    # Without any of these, a part must hold all of the high-scoring text.
+    share = 1 if heads == ("html",) else WRAPPING_SHARE
+    around = {id(at) for element in start for at in element.upwards() if at.weight >= share * total}
+    return [(element, text) for element, text in blocks
+            if not any(at.named and id(at) not in around for at in element.upwards())]
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page, one line per block; empty for a page without text."""
+    blocks = _article_blocks(text_blocks(page or ""))
+    if not blocks:
+        return ""
+    total = _weigh(blocks)
     section = _innermost(blocks, HELD_SHARE * total)
     around = next((s for s in _sections(section) if s.tag in ("article", "main")), None)
     section = around or _innermost(blocks, total)
@@ -184,16 +227,15 @@ def _innermost(blocks: list[tuple[Element, str]], weight: float) -> Element:
 
 
 def _sections(element: Element) -> list[Element]:
-    out, at = [], element
-    while at:
-        if at.tag in SECTIONS:
-            out.append(at)
-        at = at.parent
-    return out
+    return [at for at in element.upwards() if at.tag in SECTIONS]
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Replace ``html_col`` by ``text`` and ``n_chars`` (code points of the text)."""
+    """Replace ``html_col`` by ``text`` and ``n_chars`` (code points of the text).
+
+    Other columns stay, but for earlier ones of these two names.  A null page has an
+    empty text; rows that repeat an id are pages of their own.
+    """
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
