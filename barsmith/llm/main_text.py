@@ -22,6 +22,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,21 +87,28 @@ class Element:
             at = at.parent
 
 
-def _marks(tag: str, attributes: str, parent: Element) -> tuple[bool, bool]:
-    """Whether an element is surely outside the article, and whether its names say so."""
-    values = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
+@lru_cache(4096)
+def _attributes(text: str) -> tuple[bool, frozenset[str], frozenset[str]]:
+    """Whether an element is hidden, the words of its class and id, and its roles."""
+    values = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(text)}
     hidden = ("hidden" in values or values.get("aria-hidden") == "true"
               or "display:none" in values.get("style", "").replace(" ", ""))
+    words = re.split(r"[^a-z0-9]+", f"{values.get('class', '')} {values.get('id', '')}")
+    return hidden, frozenset(words), frozenset(values.get("role", "").split())
+
+
+def _marks(tag: str, attributes: str, parent: Element) -> tuple[bool, bool]:
+    """Whether an element is surely outside the article, and whether its names say so."""
+    hidden, words, roles = _attributes(attributes)
     if tag in NOT_ARTICLE or hidden and tag not in ("html", "body"):
         return True, False
     if tag in ("html", "body", "article", "main"):
         return False, False
-    words = set(re.split(r"[^a-z0-9]+", f"{values.get('class', '')} {values.get('id', '')}"))
     found = words & NOT_ARTICLE_NAMES | {tag} & {"header", "form"}
     # The head of an article names it, the head of a page does not.
     if found == {"header"} and (words & ARTICLE_HEAD_NAMES or "/article" in parent.path or "/main" in parent.path):
         found = set()
-    return False, bool(found) or not NOT_ARTICLE_ROLES.isdisjoint(values.get("role", "").split())
+    return False, bool(found) or not NOT_ARTICLE_ROLES.isdisjoint(roles)
 
 
 def text_blocks(page: str) -> list[tuple[Element, str]]:
