@@ -155,7 +155,7 @@ def analytics_reports(wh: Warehouse, ticker: str = "XMKT", k: int = 5) -> Report
     fct, dim = wh.read(FACT), wh.read(DIMENSION)
     movers = export_csv(top_movers(fct, dim), wh.path("reports/top_movers.csv"))
     pairs = wh.write("reports/top_correlated_pairs",
-                     top_correlated_pairs(return_correlation(fct, n_tickers=dim.count()), k))
+                     top_correlated_pairs(return_correlation(fct, n_tickers=dim.count(), best=k), k))
     history = wh.write(f"reports/price_history_{ticker}", price_history(fct, ticker))
     return Reports(movers, pairs, history)
 

@@ -28,6 +28,7 @@ from barsmith.streaming import staging as stream_staging
 HISTORY_TICKER = "XMKT"
 SELECTED_SECTOR = "Energy"
 SELECTED_DAYS = 60
+TOP_PAIRS = 5
 UNIVERSE_DAYS = 600
 REBUILD_FROM = "2024-07-01 00:00:00"
 
@@ -91,6 +92,12 @@ def _dim_fct(spark, data_dir):
     return dim, facts.fct_daily_metrics(stg, dim)
 
 
+def _stored_dim_fct(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dimension and the fact as stored tables, for queries that read them several times."""
+    built = models.build_models(_warehouse(spark, "models"), _raw(spark, data_dir), _master(spark, data_dir))
+    return built.dimension, built.fact
+
+
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows with their returns, for queries that need no key of the dimension."""
     return indicators.daily_returns(_stg(spark, data_dir))
@@ -285,13 +292,13 @@ def dq_every_security_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim, fct = _dim_fct(spark, data_dir)
+    dim, fct = _stored_dim_fct(spark, data_dir)
     return quality.dq_report(fct, dim)
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate and list the checks for which it stops the run; no rows when it passes."""
-    dim, fct = _dim_fct(spark, data_dir)
+    dim, fct = _stored_dim_fct(spark, data_dir)
     try:
         failed = quality.dq_gate(quality.dq_report(fct, dim))
     except quality.DataQualityError as stopped:
@@ -316,18 +323,19 @@ def fct_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_factor_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factors.sector_factor_exposure(_stg(spark, data_dir), _master(spark, data_dir),
+    stg = _warehouse(spark, "sector").write(models.STAGING, _stg(spark, data_dir))
+    return factors.sector_factor_exposure(stg, _master(spark, data_dir),
                                           SELECTED_SECTOR, (HISTORY_TICKER,), SELECTED_DAYS)
 
 
 # -- reports -------------------------------------------------------------------
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim, fct = _dim_fct(spark, data_dir)
+    dim, fct = _stored_dim_fct(spark, data_dir)
     return reports.top_movers(fct, dim)
 
 
 def top_movers_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    dim, fct = _dim_fct(spark, data_dir)
+    dim, fct = _stored_dim_fct(spark, data_dir)
     return reports.top_movers_window(fct, dim)
 
 
@@ -349,10 +357,10 @@ def sector_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_daily_returns(fct, dim)
 
 
-def _correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def _correlations(spark: SparkSession, data_dir: str, best: int | None = None) -> DataFrame:
     dim, fct = _dim_fct(spark, data_dir)
     # The dimension is already materialised, so its size is a cheap ticker count.
-    return correlation.return_correlation(fct, n_tickers=dim.count())
+    return correlation.return_correlation(fct, n_tickers=dim.count(), best=best)
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +368,7 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.top_correlated_pairs(_correlations(spark, data_dir))
+    return correlation.top_correlated_pairs(_correlations(spark, data_dir, TOP_PAIRS), TOP_PAIRS)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,19 @@ def test_top_pairs_rank(spark):
     assert [r["rank"] for r in out] == [1, 2, 3, 4, 5]
     assert (out[0]["ticker_a"], out[0]["ticker_b"]) == ("A", "B")
     assert out[3]["return_corr"] is None
+
+
+@pytest.mark.parametrize("n_blocks", [1, 3])
+@pytest.mark.parametrize("k", [1, 4, 40, 500])
+def test_best_pairs_need_not_all_pairs(spark, n_blocks, k):
+    random.seed(k)
+    # Few values on few dates: many pairs tie after rounding, and some have no correlation.
+    series = {f"T{i:02d}": [random.choice([None, 0.01, 0.02]) for _ in range(5)] for i in range(24)}
+    panel = _panel(spark, series)
+
+    def top(best):
+        pairs = correlation.pairwise_correlation(panel, n_blocks=n_blocks, best=best)
+        rounded = pairs.select("ticker_a", "ticker_b", F.round("corr_raw", 3).alias("return_corr"))
+        return correlation.top_correlated_pairs(rounded, k).collect()
+
+    assert top(k) == top(None)

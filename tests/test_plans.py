@@ -51,3 +51,8 @@ def test_factor_queries_read_stored_returns(spark, data_root, name):
     # The bars were read once, when the returns were written.
     files = getattr(q, name)(spark, f"{data_root}/sf0.001").inputFiles()
     assert files and not [f for f in files if "price_bars" in f]
+
+
+@pytest.mark.parametrize("name", ["dq_report", "top_movers", "top_movers_window", "sector_factor_exposure"])
+def test_queries_with_several_steps_read_stored_models(spark, data_root, name):
+    assert "price_bars" not in plan(getattr(q, name)(spark, f"{data_root}/sf0.001"))
