@@ -134,3 +134,28 @@ def test_best_pairs_need_not_all_pairs(spark, n_blocks, k):
         return correlation.top_correlated_pairs(rounded, k).collect()
 
     assert top(k) == top(None)
+
+
+def test_a_series_is_copied_to_few_blocks_however_many_tickers():
+    # Every block holds a copy of all returns on its way to the pairs.
+    assert correlation.count_blocks(24_000) <= 12
+    assert correlation.count_blocks(300) > 1
+
+
+def test_blocks_larger_than_a_tile(spark, monkeypatch):
+    random.seed(11)
+    # Made-up returns: short series, some constant over the dates that they share with others.
+    series = {f"T{i:02d}": [random.choice([None, 0.01, 0.01, 0.02]) for _ in range(6)] for i in range(20)}
+    monkeypatch.setattr(correlation, "TILE", 3)
+    want = _brute_corr(series)
+    for n_blocks in (1, 2):
+        pairs = correlation.pairwise_correlation(_panel(spark, series), n_blocks=n_blocks).collect()
+        assert len(pairs) == len(want)
+        for r in pairs:
+            expected = want[(r["ticker_a"], r["ticker_b"])]
+            if expected is not None and r["corr_raw"] is not None:
+                assert r["corr_raw"] == pytest.approx(expected, abs=1e-9)
+            else:
+                a, b = ([v for v, o in zip(series[x], series[y]) if v is not None and o is not None]
+                        for x, y in ((r["ticker_a"], r["ticker_b"]), (r["ticker_b"], r["ticker_a"])))
+                assert r["corr_raw"] is None and (len(a) < 2 or len(set(a)) == 1 or len(set(b)) == 1)
