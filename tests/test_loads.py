@@ -134,6 +134,27 @@ def test_a_stop_after_any_delivery_resumes_at_the_next(spark, refreshes):
         assert _rows(store.read()) == _rows(replay.replayed_rows(raw, batches))
 
 
+def test_commits_of_many_deliveries_start_no_jobs_of_their_own(spark):
+    # Made-up deliveries, one bar each; the third and the last bring nothing.
+    log = [(b, STAMP + dt.timedelta(days=b), b == 1) for b in range(1, 41)]
+    batches = spark.createDataFrame(log, "batch_id long, ingested_at timestamp, full_refresh boolean")
+    raw = bars(spark, [("A", dt.datetime(2024, 1, 1) + dt.timedelta(days=b), 1.0, 0, b) for b in range(1, 40) if b != 3])
+    store = RawBarStore(spark, new_work_root(spark, "test-many"))
+    jobs = []
+
+    def count_jobs(seqs):
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup("many-deliveries")))
+
+    spark.sparkContext.setJobGroup("many-deliveries", "commits of small deliveries")
+    try:
+        results = replay.replay_deliveries(spark, raw, batches, store, before_commit=count_jobs, commit_each=True)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(results) == len(jobs) == 40 and jobs[0] == jobs[-1] > 0
+    assert [c["seq"] for c in store.commits()] == list(range(1, 41))
+    assert _rows(store.read()) == _rows(raw)
+
+
 def test_ingest_keeps_rows_and_fails_on_missing_columns(spark):
     raw = bars(spark, [("a ", dt.datetime(2024, 1, 1, 21), float("nan"))]).drop("ingested_at")
     out = ingest_bars(raw, ingested_at=STAMP).collect()
