@@ -155,6 +155,17 @@ def test_commits_of_many_deliveries_start_no_jobs_of_their_own(spark):
     assert _rows(store.read()) == _rows(raw)
 
 
+def test_deliveries_written_together_share_files(spark):
+    # Made-up deliveries, one bar each.
+    log = [(b, STAMP + dt.timedelta(days=b), b == 1) for b in range(1, 61)]
+    batches = spark.createDataFrame(log, "batch_id long, ingested_at timestamp, full_refresh boolean")
+    raw = bars(spark, [("A", dt.datetime(2024, 1, 1) + dt.timedelta(days=b), 1.0, 0, b) for b in range(1, 61)])
+    store = RawBarStore(spark, new_work_root(spark, "test-files"))
+    replay.replay_deliveries(spark, raw, batches, store, commit_each=True)
+    assert _rows(store.read()) == _rows(raw)
+    assert len(store.read().inputFiles()) < 30
+
+
 def test_ingest_keeps_rows_and_fails_on_missing_columns(spark):
     raw = bars(spark, [("a ", dt.datetime(2024, 1, 1, 21), float("nan"))]).drop("ingested_at")
     out = ingest_bars(raw, ingested_at=STAMP).collect()
