@@ -35,6 +35,15 @@ def test_spaces_are_kept_and_only_ascii_changes(spark):
     assert got == [("ABC1 ", 1.0), ("ßX", 2.0)]
 
 
+def test_tickers_of_staging_are_found_without_staging(spark):
+    rows = [("a", day(1), 10.0, 1), ("A", day(1), 11.0, 2), ("A ", day(1), 1.0), (None, day(1), 2.0),
+            ("gone", day(1), None), ("gone", day(2), float("nan")), ("B", day(1), 0.0, 2), ("B", day(1), 3.0, 1)]
+    tickers = staging.staged_tickers(bars(spark, rows))
+    assert {r["ticker"] for r in tickers.collect()} == {"A", "A ", "B", None}
+    assert tickers.count() == staging.stg_prices(bars(spark, rows)).select("ticker").distinct().count() == 4
+    assert "Window" not in tickers._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rejected_superseded_and_kept_partition_the_raw_rows(spark):
     # Made-up rows covering repeats, a NULL ticker, invalid closes and versions.
     rows = [("A", day(1), 10.0, 1), ("A", day(1), 10.0, 1), ("A", day(1), 11.0, 2),
