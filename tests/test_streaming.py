@@ -99,3 +99,17 @@ def test_a_stopped_load_goes_on_after_the_last_committed_delivery(spark):
     run(5)
     assert committed == [1, 2, 3, 4, 5]
     assert _sorted(store.read(), RAW_COLUMNS) == _sorted(replay.replayed_rows(raw, batches), RAW_COLUMNS)
+
+
+def test_deliveries_of_one_micro_batch_share_files(spark):
+    # Made-up deliveries, one bar each.
+    ids = list(range(1, 61))
+    log = spark.createDataFrame([(b, STAMP + dt.timedelta(days=b), b == 1) for b in ids],
+                                "batch_id long, ingested_at timestamp, full_refresh boolean")
+    raw = bars(spark, [("A", dt.datetime(2024, 1, 1) + dt.timedelta(days=b), 1.0, 0, b) for b in ids])
+    root = new_work_root(spark, "test-stream-files")
+    store = RawBarStore(spark, f"{root}/raw")
+    incremental.maintain_raw(_files(spark, root, [raw]), log, store, f"{root}/_ck").awaitTermination()
+    assert [c["batch_id"] for c in store.commits()] == ids
+    assert _sorted(store.read(), RAW_COLUMNS) == _sorted(raw, RAW_COLUMNS)
+    assert len(store.read().inputFiles()) < 30
