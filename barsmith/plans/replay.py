@@ -89,7 +89,7 @@ def _classified(bars: DataFrame, batches: DataFrame) -> DataFrame:
                         | F.coalesce(F.col("full_refresh"), F.lit(False))).alias("_replaces"))
     rows = conform_raw(bars).join(order.select("batch_id", F.col("load_order").alias("_seq")),
                                   "batch_id")
-    return classify_deliveries(rows, log, None)
+    return classify_deliveries(rows, log)
 
 
 def replayed_rows(bars: DataFrame, batches: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def maintain_raw(stream: DataFrame, batches: DataFrame | Callable[[], DataFrame]
         if pending:
             ids = spark.createDataFrame([(d.batch_id, d.seq) for d in pending], "batch_id long, _seq long")
             store.apply(rows.join(F.broadcast(ids), "batch_id").select(*RAW_COLUMNS, "_seq"), pending,
-                        before_commit, source, commit_each=True)
+                        before_commit, source, commit_each=True,
+                        received={d.seq: arrived[d.batch_id] for d in pending})
 
     writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

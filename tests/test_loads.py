@@ -166,6 +166,23 @@ def test_deliveries_written_together_share_files(spark):
     assert len(store.read().inputFiles()) < 30
 
 
+def test_deliveries_committed_one_by_one_share_a_ledger_file(spark):
+    # Made-up deliveries, one bar each; the last repeats the first's bar, which is old by then.
+    log = [(b, STAMP + dt.timedelta(days=b), b == 1) for b in range(1, 31)]
+    batches = spark.createDataFrame(log, "batch_id long, ingested_at timestamp, full_refresh boolean")
+    raw = bars(spark, [("A", dt.datetime(2024, 1, 1) + dt.timedelta(days=b % 29), 1.0, 0, b) for b in range(1, 31)])
+    store, seen = RawBarStore(spark, new_work_root(spark, "test-ledger")), []
+
+    def look(seqs):
+        if seqs[0] in (1, 20):
+            seen.append([c["seq"] for c in store.commits()])
+
+    results = replay.replay_deliveries(spark, raw, batches, store, before_commit=look, commit_each=True)
+    assert seen == [[], list(range(1, 20))]
+    assert [(r.rows_received, r.rows_appended) for r in results] == [(1, 1)] * 28 + [(1, 0)] * 2
+    assert len(spark.read.text(store.ledger_path).inputFiles()) == 1
+
+
 def test_ingest_keeps_rows_and_fails_on_missing_columns(spark):
     raw = bars(spark, [("a ", dt.datetime(2024, 1, 1, 21), float("nan"))]).drop("ingested_at")
     out = ingest_bars(raw, ingested_at=STAMP).collect()
