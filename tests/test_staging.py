@@ -85,3 +85,10 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert [r["security_id"] for r in rows] == list(range(1, 301))
     assert [r["ticker"] for r in rows] == sorted(r[0] for r in tickers)
     assert dim.where(F.col("security_id").isNull()).count() == 0
+
+
+def test_staging_moves_only_the_columns_that_decide(spark):
+    plan = staging.stg_prices(bars(spark, [("A", day(1), 10.0)]))._jdf.queryExecution().optimizedPlan()
+    window = next(line for line in plan.toString().splitlines() if "WindowGroupLimit" in line)
+    assert "ingested_at" in window and "batch_id" not in window
+    assert "batch_id" not in plan.toString().split("LogicalRDD")[0]
