@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +31,11 @@ def trace_extreme_returns(raw: DataFrame, batches: DataFrame, limit: float = MAX
                     "prev_batch_id", "prev_source_uri"))
 
 
-def staging_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
-    """Days of the ``full`` staging that the ``incremental`` one lacks or holds with other values."""
+def staging_drift(incremental: DataFrame, full: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Days of the ``full`` staging that the ``incremental`` one lacks or holds with other values.
+
+    ``also`` names columns of ``full`` to return with them.
+    """
     one, two = full.alias("full"), incremental.withColumn("there", F.lit(True)).alias("incremental")
     same_day = (F.col("full.ticker").eqNullSafe(F.col("incremental.ticker"))
                 & (F.col("full.trade_date") == F.col("incremental.trade_date")))
@@ -41,7 +46,8 @@ def staging_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
     return one.join(two, same_day, "left").where(missing | differs).select(
         "full.ticker", "full.trade_date", F.when(missing, "missing").otherwise("outdated").alias("drift"),
         F.col("incremental.close").alias("incremental_close"), F.col("full.close").alias("full_close"),
-        F.col("incremental.volume").alias("incremental_volume"), F.col("full.volume").alias("full_volume"))
+        F.col("incremental.volume").alias("incremental_volume"), F.col("full.volume").alias("full_volume"),
+        *[f"full.{name}" for name in also])
 
 
 # DuckDB SQL over ``price_bars`` and ``bar_batches``.  The bar that a staged row comes from is

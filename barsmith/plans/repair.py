@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.operators.staging import STAGED_PRICES_SQL, latest_versions, stg_prices
-from barsmith.operators.tracing import drift_sql, staging_drift
+from barsmith.operators.tracing import BAR_VALUES, drift_sql, staging_drift
 from barsmith.plans.models import build_models
 from barsmith.plans.replay import REPLAYED_ROWS_SQL
 from barsmith.schemas import RAW_COLUMNS
@@ -16,6 +16,17 @@ REPAIRS = "raw/repairs"
 _BAR = ["open", "high", "low", "close", "volume", "ingested_at"]
 
 
+def missed_bars(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """The delivered bar of each day that staging the ``stored`` ones lacks or holds outdated, with the drift."""
+    # The kept bars have staging's values, so the delivered bars are staged once for both.
+    kept = latest_versions(bars).select(
+        F.col("_ticker").alias("ticker"), F.col("_day").alias("trade_date"), *BAR_VALUES,
+        F.struct("ticker", "date", "ingested_at", "batch_id").alias("origin"))
+    missed = staging_drift(stg_prices(stored), kept, [*BAR_VALUES, "origin"])
+    return missed.select(F.struct(*[c if c in BAR_VALUES else f"origin.{c}" for c in RAW_COLUMNS]).alias("bar"),
+                         "ticker", "trade_date", "drift")
+
+
 def repair_missed_bars(wh: Warehouse, bars: DataFrame, master: DataFrame) -> DataFrame:
     """Bring the stored raw table to where staging it equals staging all delivered ``bars``.
 
@@ -23,12 +34,8 @@ def repair_missed_bars(wh: Warehouse, bars: DataFrame, master: DataFrame) -> Dat
     appended unchanged, whatever the ticker's mark.  The models are then rebuilt.
     Returns the appended bars; a second repair finds and appends none.
     """
-    drift = staging_drift(stg_prices(wh.raw.read()), stg_prices(bars)).select("ticker", "trade_date", "drift")
-    same = F.expr("kept._ticker <=> drift.ticker AND kept._day = drift.trade_date")
-    missed = latest_versions(bars).alias("kept").join(drift.alias("drift"), same)
     # Stored first: what is missing depends on the table that the next step changes.
-    repairs = wh.write(REPAIRS, missed.select(
-        F.struct(*[f"kept.{c}" for c in RAW_COLUMNS]).alias("bar"), "drift.*"))
+    repairs = wh.write(REPAIRS, missed_bars(wh.raw.read(), bars))
     if not repairs.isEmpty():
         wh.raw.add(repairs.select("bar.*"))
     build_models(wh, wh.raw.read(), master)
